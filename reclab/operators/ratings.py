@@ -43,13 +43,14 @@ def users_with_size(df: DataFrame, lower: int | None, upper: int | None,
 
 def filter_active_users(ratings: DataFrame, lower: int = 2, upper: int = 50) -> DataFrame:
     """Every row of users holding ``lower..upper`` distinct items (inclusive)."""
-    return ratings.join(users_with_size(ratings, lower, upper), USER, "left_semi")
+    return ratings.join(users_with_size(ratings, lower, upper), USER, "left_semi").select(
+        *ratings.columns)
 
 
 def filter_item_support(ratings: DataFrame, lower: int = 1, upper: int = 50) -> DataFrame:
     """Every row of items rated by ``lower..upper`` distinct users (inclusive)."""
     keep = users_with_size(ratings, lower, upper, user=ITEM, size_of=USER)
-    return ratings.join(keep, ITEM, "left_semi")
+    return ratings.join(keep, ITEM, "left_semi").select(*ratings.columns)
 
 
 def split_label(ts: str = TS) -> F.Column:
