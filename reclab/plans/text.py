@@ -112,3 +112,68 @@ SELECT token, count(*) AS n FROM (
   SELECT unnest(regexp_extract_all(text, '[^ \\t\\n\\x0B\\f\\r]+')) AS token
   FROM reviews WHERE text IS NOT NULL)
 GROUP BY token ORDER BY token"""
+
+
+# --- Models over review text ----------------------------------------------------------------
+
+def review_text_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                           ) -> DataFrame:
+    """Tokenised, hashed review text; logistic regression (10 iterations) tuned by 2-fold
+    cross-validation on ROC AUC over feature counts {10, 100, 1000} x regularisation
+    {0.1, 0.01}; unlabelled reviews are scored with the chosen model."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import Tokenizer
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    from reclab.operators.metrics import probability_of_one
+    from reclab.operators.splits import fold_column
+    from reclab.plans.reports import write_report
+    from reclab.session import new_output_dir
+
+    reviews = tables.read_table(spark, data_dir, "reviews", "review_id", "text", "label").where(
+        F.col("text").isNotNull())
+    train = fold_column(reviews.where(F.col("label").isNotNull()), "review_id", 2, 12345).cache()
+    unlabelled = reviews.where(F.col("label").isNull())
+    hashing = HashingTF(inputCol="tokens", outputCol="features")
+    lr = LogisticRegression(maxIter=10)
+    pipeline = Pipeline(stages=[Tokenizer(inputCol="text", outputCol="tokens"), hashing, lr])
+    grid = (ParamGridBuilder().addGrid(hashing.numFeatures, [10, 100, 1000])
+            .addGrid(lr.regParam, [0.1, 0.01]).build())
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability",
+                                              metricName="areaUnderROC")
+    cv_model = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+                              numFolds=2, foldCol="fold", parallelism=4).fit(train)
+    scored = cv_model.bestModel.transform(unlabelled).select(
+        "review_id", probability_of_one().alias("probability"), "prediction")
+    out = out_dir or new_output_dir(spark, "review_text_classifier")
+    best = cv_model.bestModel.stages
+    write_report(spark, f"{out}/report", {
+        "grid": [{"numFeatures": p[hashing.numFeatures], "reg": p[lr.regParam], "mean_auc": m}
+                 for p, m in zip(grid, cv_model.avgMetrics)],
+        "chosen": {"numFeatures": best[1].getNumFeatures(), "reg": best[2].getRegParam()}})
+    scored.write.parquet(f"{out}/predictions")
+    train.unpersist()
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def review_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        size: int = 3) -> DataFrame:
+    """Three-dimensional word vectors learned from all reviews' space-split tokens (every word
+    kept); each review gets the mean of its tokens' vectors, repeats counted, zeros when it
+    has no token. The learned word table is written beside the result."""
+    from pyspark.ml.feature import Word2Vec
+
+    from reclab.functions.text import space_tokens
+    from reclab.session import new_output_dir
+
+    docs = _reviews(spark, data_dir).select("review_id", space_tokens(F.col("text")).alias("tokens"))
+    model = Word2Vec(vectorSize=size, minCount=0, inputCol="tokens", outputCol="_v",
+                     seed=12345).fit(docs)
+    out = out_dir or new_output_dir(spark, "review_word_vectors")
+    model.getVectors().select("word", vector_to_array("vector").alias("vector")).write.parquet(
+        f"{out}/words")
+    result = model.transform(docs).select("review_id", vector_to_array("_v").alias("vector"))
+    result.write.parquet(f"{out}/documents")
+    return spark.read.parquet(f"{out}/documents")
