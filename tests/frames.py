@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -27,6 +28,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.date() if v.time() == datetime.time(0) else v
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
@@ -43,7 +50,7 @@ def _key(v):
         return (1, round(v, 6))
     if isinstance(v, tuple):
         return (2, tuple(_key(x) for x in v))
-    return (1, v) if isinstance(v, (int,)) else (3, str(v))
+    return (1, v) if isinstance(v, int) else (3, str(v))
 
 
 def _close(a, b, rel: float, abs_: float) -> bool:
