@@ -29,10 +29,14 @@ def distinct_pairs(df: DataFrame, user: str = USER, item: str = ITEM) -> DataFra
 
 
 def users_with_size(df: DataFrame, lower: int | None, upper: int | None,
-                    user: str = USER, size_of: str | list[str] = ITEM) -> DataFrame:
-    """User ids whose number of distinct ``size_of`` values lies in ``[lower, upper]``."""
+                    user: str = USER, size_of: str | list[str] = ITEM,
+                    distinct: bool = False) -> DataFrame:
+    """User ids whose number of distinct ``size_of`` values lies in ``[lower, upper]``.
+    ``distinct`` declares the rows already distinct, which saves one aggregation."""
     cols = [size_of] if isinstance(size_of, str) else list(size_of)
-    sizes = df.select(user, *cols).distinct().groupBy(user).agg(F.count(F.lit(1)).alias("_size"))
+    rows = df.select(user, *cols)
+    sizes = (rows if distinct else rows.distinct()).groupBy(user).agg(
+        F.count(F.lit(1)).alias("_size"))
     cond = F.lit(True)
     if lower is not None:
         cond = cond & (F.col("_size") >= lower)

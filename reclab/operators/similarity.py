@@ -29,10 +29,13 @@ def best_first(sim: str = "sim", other: str = "neighbor_id") -> list[Column]:
 
 
 def mirror(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> DataFrame:
-    """Add the reverse of every ``(a, b, ...)`` row."""
+    """Add the reverse of every ``(a, b, ...)`` row. Both orientations come from one pass over
+    ``pairs`` (an explode of two structs), so the plan producing the pairs runs once."""
     rest = [c for c in pairs.columns if c not in (a, b)]
-    reverse = pairs.select(F.col(b).alias(a), F.col(a).alias(b), *rest)
-    return pairs.unionByName(reverse)
+    both = F.array(F.struct(F.col(a).alias(a), F.col(b).alias(b)),
+                   F.struct(F.col(b).alias(a), F.col(a).alias(b)))
+    return pairs.select(F.explode(both).alias("_o"), *rest).select(
+        F.col(f"_o.{a}").alias(a), F.col(f"_o.{b}").alias(b), *rest)
 
 
 def pair_statistics(rows: DataFrame, value: str | None = None, user: str = USER,
@@ -57,7 +60,7 @@ def active_baskets(ratings: DataFrame, lower: int | None = 2, upper: int | None
     pairs = distinct_pairs(ratings)
     if lower is None and upper is None:
         return pairs
-    return pairs.join(users_with_size(pairs, lower, upper), USER, "left_semi")
+    return pairs.join(users_with_size(pairs, lower, upper, distinct=True), USER, "left_semi")
 
 
 def audience_sizes(baskets: DataFrame) -> DataFrame:
@@ -102,7 +105,8 @@ def jaccard_matrix(ratings: DataFrame, item_range: tuple[int | None, int | None]
     items never changes the score of a surviving pair."""
     baskets = distinct_pairs(ratings)
     if item_range is not None:
-        keep = users_with_size(baskets, item_range[0], item_range[1], user=ITEM, size_of=USER)
+        keep = users_with_size(baskets, item_range[0], item_range[1], user=ITEM, size_of=USER,
+                               distinct=True)
         baskets = baskets.join(keep, ITEM, "left_semi")
     scored = _with_sizes(pair_statistics(baskets), audience_sizes(baskets), "users")
     sim = F.col("c") / (F.col("_fa") + F.col("_fb") - F.col("c"))
@@ -196,7 +200,7 @@ def directed_events(events: DataFrame, lower: int | None = 2, upper: int | None
                     ) -> DataFrame:
     """Distinct ``(user_id, item_id, ts)`` events of users with ``lower..upper`` events."""
     distinct = events.select(USER, ITEM, TS).distinct()
-    keep = users_with_size(distinct, lower, upper, size_of=[ITEM, TS])
+    keep = users_with_size(distinct, lower, upper, size_of=[ITEM, TS], distinct=True)
     return distinct.join(keep, USER, "left_semi")
 
 
