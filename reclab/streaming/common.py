@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of Parquet files under ``path``. A path naming a single local file is
-    streamed through its folder with a file-name filter."""
+    """A file stream of Parquet files anywhere below the folder ``path`` (each delivery may
+    land in its own sub-folder). A path naming a single local file is streamed through its
+    folder with a file-name filter."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -20,7 +21,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     if plain.startswith("/") and os.path.isfile(plain):
         return reader.option("pathGlobFilter", os.path.basename(plain)).parquet(
             os.path.dirname(plain))
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def append_until_caught_up(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:

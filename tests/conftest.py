@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,7 +8,10 @@ from reclab.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
+    shared = tempfile.mkdtemp(prefix="reclab-tests-")
+    session = build_session("local[4]", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": shared})
+    session.sparkContext.setCheckpointDir(shared)
     yield session
     session.stop()
 
@@ -15,3 +19,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture()
+def scratch():
+    return tempfile.mkdtemp(prefix="reclab-case-")
