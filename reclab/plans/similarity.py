@@ -121,6 +121,20 @@ def newcomer_user_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.user_cosine(probes, current)
 
 
+def minhash_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each item's ten best neighbours by min-hash estimated Jaccard of rating audiences."""
+    from reclab.operators.approximate import minhash_neighbors
+    return minhash_neighbors(tables.ratings(spark, data_dir).select(rt.USER, rt.ITEM), k=k)
+
+
+def sampled_item_cosine(spark: SparkSession, data_dir: str, threshold: float = 0.5
+                        ) -> DataFrame:
+    """Item cosine of current-rating columns estimated from sampled entries, accurate for
+    pairs above the threshold."""
+    from reclab.operators.approximate import sampled_cosine
+    return sampled_cosine(rt.current_ratings(tables.ratings(spark, data_dir)), threshold)
+
+
 # --- SQL statements of the same results, for checking with any SQL engine -----------------
 
 _ACTIVE_BASKETS = """
