@@ -182,6 +182,17 @@ def movie_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.split(genres, r"\|", -1)).alias("genre_list"))
 
 
+def title_length_filter(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Catalogue titles longer than ``n`` code points, selected in SQL through the registered
+    user function ``title_longer_than``."""
+    from reclab.functions.udfs import register_title_longer_than
+    name = register_title_longer_than(spark)
+    movies = tables.movies(spark, data_dir).select(rt.ITEM, "title")
+    return spark.sql(
+        f"SELECT item_id, title, char_length(title) AS title_length FROM {{movies}} "
+        f"WHERE {name}(title, {{n}})", movies=movies, n=int(n))
+
+
 def ratings_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every ratings row as a ``(user,item,rating)`` text line, written to a new folder."""
     ratings = tables.ratings(spark, data_dir)
@@ -340,6 +351,10 @@ SELECT item_id, title || '[' || coalesce(genres, '') || ']' AS label,
             ELSE string_split(genres, '|') END AS genre_list
 FROM movies"""
 
+TITLE_LENGTH_FILTER_SQL = """
+SELECT item_id, title, CAST(length(title) AS INTEGER) AS title_length
+FROM movies WHERE length(title) > 2"""
+
 RATINGS_EXPORT_SQL = """
 SELECT '(' || user_id || ',' || item_id || ',' ||
        coalesce(CAST(rating AS VARCHAR), 'null') || ')' AS line

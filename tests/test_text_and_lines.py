@@ -93,3 +93,17 @@ def test_rating_line_validation(spark):
     assert bad.where(F.col("reason").isNull()).count() == 0
     counts = {r["file_name"]: (r["valid"], r["invalid"]) for r in counts_per_file(df).collect()}
     assert counts == {"f1": (3, 4), "f2": (1, 9)}
+
+
+def test_title_predicate_forms_agree(spark, data_root):
+    from reclab.functions.udfs import longer_than, longer_than_udf, register_title_longer_than
+    from reclab.plans.ratings import title_length_filter
+    movies = spark.read.parquet(os.path.join(data_root, "sf0.01", "movies.parquet"))
+    name = register_title_longer_than(spark)
+    via_sql = {r.item_id for r in movies.where(F.expr(f"{name}(title, 2)")).collect()}
+    via_builtin = {r.item_id for r in movies.where(longer_than(F.col("title"), 2)).collect()}
+    via_udf = {r.item_id for r in movies.where(longer_than_udf(F.col("title"), F.lit(2))).collect()}
+    job = {r.item_id for r in title_length_filter(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert via_sql == via_builtin == via_udf == job
+    short = spark.createDataFrame([("ab",), ("a b",), ("é",)], "title string")
+    assert [r.title for r in short.where(longer_than(F.col("title"), 2)).collect()] == ["a b"]
