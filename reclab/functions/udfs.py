@@ -28,7 +28,21 @@ def longer_than(title: Column, n: int) -> Column:
     return F.char_length(title) > F.lit(n)
 
 
-@F.pandas_udf("boolean")
-def longer_than_udf(titles: pd.Series, n: pd.Series) -> pd.Series:
-    """The same predicate as a vectorised Python function."""
+def _longer_than(titles: pd.Series, n: pd.Series) -> pd.Series:
     return titles.str.len() > n
+
+
+def longer_than_udf(title: Column, n: Column) -> Column:
+    """The same predicate as a vectorised (Arrow-batched) Python function."""
+    return F.pandas_udf(_longer_than, "boolean")(title, n)
+
+
+LIST_SIZE = "list_size"
+
+
+def register_list_size(spark: SparkSession, name: str = LIST_SIZE) -> str:
+    """Register ``name(s)`` for SQL: the number of comma-separated parts of ``s`` (0 for an
+    empty string), for counting the entries of joined lists inside SQL."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT "
+              "RETURN CASE WHEN s = '' THEN 0 ELSE size(split(s, ',')) END")
+    return name

@@ -10,8 +10,8 @@ from reclab.operators.ranking import ordinal_positions
 from reclab.session import new_output_dir
 from reclab.sources import tables
 from reclab.sources.rating_lines import counts_per_file, parse_rating_lines
-from reclab.sources.text_files import (SIMILARITY_SCHEMA, plain_decimal, write_lines,
-                                       write_table)
+from reclab.sources.text_files import read_similarity_text, write_lines, write_table
+from reclab.sources.text_formats import rating_lines_text, write_similarity_triples
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,11 +195,7 @@ def title_length_filter(spark: SparkSession, data_dir: str, n: int = 2) -> DataF
 
 def ratings_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every ratings row as a ``(user,item,rating)`` text line, written to a new folder."""
-    ratings = tables.ratings(spark, data_dir)
-    rating_text = F.coalesce(F.col(rt.RATING).cast("string"), F.lit("null"))
-    lines = ratings.select(F.concat(F.lit("("), F.col(rt.USER).cast("string"), F.lit(","),
-                                    F.col(rt.ITEM).cast("string"), F.lit(","), rating_text,
-                                    F.lit(")")).alias("line"))
+    lines = rating_lines_text(tables.ratings(spark, data_dir))
     out = out_dir or new_output_dir(spark, "ratings_export")
     write_lines(lines, out)
     return spark.read.text(out).select(F.col("value").alias("line"))
@@ -211,13 +207,9 @@ def export_similarity_triples(spark: SparkSession, data_dir: str, out_dir: str |
     new folder, checked by reading the folder back with a fixed schema."""
     stored = tables.read_table(spark, data_dir, "stored_similarity", "item_id", "neighbor_id", "sim")
     rows = stored.where(F.col("sim").isNotNull())
-    lines = rows.select(F.concat_ws("\t", F.col("item_id").cast("string"),
-                                    F.col("neighbor_id").cast("string"),
-                                    plain_decimal(F.col("sim"))).alias("line"))
     out = out_dir or new_output_dir(spark, "export_similarity_triples")
-    write_lines(lines, out)
-    back = (spark.read.schema(SIMILARITY_SCHEMA).option("sep", "\t").option("mode", "FAILFAST")
-            .csv(out))
+    write_similarity_triples(rows, out)
+    back = read_similarity_text(spark, out)
     if not (back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty()):
         raise AssertionError("similarity triples do not read back to the stored rows")
     return spark.read.text(out).select(F.col("value").alias("line"))
