@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reclab.operators.joins import broadcast_if_bounded
 from reclab.operators.ranking import top_k_per_key
 from reclab.operators.ratings import ITEM, RATING, TS, USER, distinct_pairs, users_with_size
 
@@ -38,17 +39,45 @@ def mirror(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> DataFrame:
         F.col(f"_o.{a}").alias(a), F.col(f"_o.{b}").alias(b), *rest)
 
 
+HOT_USER_ROWS = 10_000  # users holding more rows than this are paired in slices
+
+
+def user_slices(rows: DataFrame, user: str, slice_rows: int) -> DataFrame:
+    """``(user, _slices)`` for users holding more than ``slice_rows`` rows: the number of
+    slices their rows are cut into. The table holds at most ``rows / slice_rows`` users, and it
+    is broadcast only when its counted size is under the broadcast limit."""
+    heavy = (rows.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > slice_rows)
+             .select(user, F.ceil(F.col("_n") / slice_rows).cast("int").alias("_slices")))
+    return broadcast_if_bounded(heavy, heavy.count())
+
+
 def pair_statistics(rows: DataFrame, value: str | None = None, user: str = USER,
-                    item: str = ITEM) -> DataFrame:
+                    item: str = ITEM, slice_rows: int | None = None) -> DataFrame:
     """``(item_a, item_b, c[, dot])`` for ``item_a < item_b`` held by a common user.
 
     ``c`` counts common users. With ``value`` the rows must be unique per ``(user, item)`` and
-    ``dot`` is the sum over common users of the product of the two values."""
+    ``dot`` is the sum over common users of the product of the two values.
+
+    With ``slice_rows``, a user holding more rows than that is split: the left side of the
+    self-join is cut into slices by item hash and the right side is repeated once per slice,
+    so one heavy user's quadratic pair work is spread over many join keys (and tasks) instead
+    of one. Every pair is still produced exactly once per user."""
     extra_a = [F.col(value).alias("_va")] if value else []
     extra_b = [F.col(value).alias("_vb")] if value else []
     left = rows.select(F.col(user).alias("_u"), F.col(item).alias("item_a"), *extra_a)
     right = rows.select(F.col(user).alias("_u"), F.col(item).alias("item_b"), *extra_b)
-    joined = left.join(right, "_u").where(F.col("item_a") < F.col("item_b"))
+    keys = ["_u"]
+    if slice_rows is not None:
+        slices = user_slices(rows, user, slice_rows).withColumnRenamed(user, "_u")
+        left = left.join(slices, "_u", "left").select(
+            "*", F.pmod(F.xxhash64("item_a"), F.coalesce("_slices", F.lit(1))).cast("int")
+            .alias("_slice")).drop("_slices")
+        right = right.join(slices, "_u", "left").select(
+            "*", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+            .alias("_slice")).drop("_slices")
+        keys.append("_slice")
+    joined = left.join(right, keys).where(F.col("item_a") < F.col("item_b"))
     aggs = [F.count(F.lit(1)).alias("c")]
     if value:
         aggs.append(F.sum(F.col("_va") * F.col("_vb")).alias("dot"))
@@ -76,7 +105,8 @@ def item_frequency(ratings: DataFrame, lower: int | None = 2, upper: int | None
 def item_cooccurrence(ratings: DataFrame, lower: int | None = 2,
                       upper: int | None = 50) -> DataFrame:
     """``(item_a, item_b, users)`` in both directions, no diagonal."""
-    stats = pair_statistics(active_baskets(ratings, lower, upper))
+    stats = pair_statistics(active_baskets(ratings, lower, upper),
+                            slice_rows=None if upper is not None else HOT_USER_ROWS)
     return mirror(stats.select("item_a", "item_b", F.col("c").alias("users")))
 
 
@@ -92,7 +122,8 @@ def smoothed_jaccard(ratings: DataFrame, lower: int | None = 2, upper: int | Non
 
     ``f`` and ``c`` count users holding ``lower..upper`` distinct items (no bound when None)."""
     baskets = active_baskets(ratings, lower, upper)
-    scored = _with_sizes(pair_statistics(baskets), audience_sizes(baskets), "users")
+    stats = pair_statistics(baskets, slice_rows=None if upper is not None else HOT_USER_ROWS)
+    scored = _with_sizes(stats, audience_sizes(baskets), "users")
     sim = F.col("c") / (F.col("_fa") + F.col("_fb") - F.col("c") + F.lit(smoothing))
     return mirror(scored.select("item_a", "item_b", sim.cast("double").alias("sim")))
 
@@ -108,7 +139,8 @@ def jaccard_matrix(ratings: DataFrame, item_range: tuple[int | None, int | None]
         keep = users_with_size(baskets, item_range[0], item_range[1], user=ITEM, size_of=USER,
                                distinct=True)
         baskets = baskets.join(keep, ITEM, "left_semi")
-    scored = _with_sizes(pair_statistics(baskets), audience_sizes(baskets), "users")
+    stats = pair_statistics(baskets, slice_rows=HOT_USER_ROWS)
+    scored = _with_sizes(stats, audience_sizes(baskets), "users")
     sim = F.col("c") / (F.col("_fa") + F.col("_fb") - F.col("c"))
     return mirror(scored.select("item_a", "item_b", sim.cast("double").alias("sim")))
 
@@ -190,7 +222,7 @@ def item_cosine(current: DataFrame) -> DataFrame:
     ``current`` must hold one rating per ``(user_id, item_id)``. Each norm covers every user
     who rated the item."""
     norms = current.groupBy(ITEM).agg(F.sqrt(F.sum(F.col(RATING) * F.col(RATING))).alias("norm"))
-    stats = pair_statistics(current, value=RATING)
+    stats = pair_statistics(current, value=RATING, slice_rows=HOT_USER_ROWS)
     scored = _with_sizes(stats, norms, "norm")
     sim = F.least(F.lit(1.0), F.col("dot") / (F.col("_fa") * F.col("_fb")))
     return mirror(scored.where(F.col("dot") != 0).select("item_a", "item_b", sim.alias("sim")))

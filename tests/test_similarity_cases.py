@@ -143,3 +143,15 @@ def test_symmetrize_is_idempotent(spark):
     assert {(r["item_id"], r["neighbor_id"], r["sim"]) for r in once.collect()} == {
         (1, 2, 0.5), (2, 1, 0.5), (1, 3, 0.2), (3, 1, 0.2), (1, 3, 0.4), (3, 1, 0.4),
         (4, 1, 0.2), (1, 4, 0.2)}
+
+
+def test_sliced_pairs_equal_plain_pairs(spark):
+    rnd = random.Random(9)
+    rows = [(0, i) for i in range(120)] + [(u, rnd.randrange(120)) for u in range(1, 60)
+                                            for _ in range(4)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long").distinct()
+    plain = sm.pair_statistics(df).collect()
+    sliced = sm.pair_statistics(df, slice_rows=7).collect()
+    assert sorted(plain) == sorted(sliced)
+    heavy = sm.user_slices(df, "user_id", 7).collect()
+    assert [(r.user_id, r._slices) for r in heavy] == [(0, 18)]
