@@ -42,34 +42,40 @@ def mirror(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> DataFrame:
 HOT_USER_ROWS = 10_000  # users holding more rows than this are paired in slices
 
 
-def user_slices(rows: DataFrame, user: str, slice_rows: int) -> DataFrame:
-    """``(user, _slices)`` for users holding more than ``slice_rows`` rows: the number of
-    slices their rows are cut into. The table holds at most ``rows / slice_rows`` users, and it
-    is broadcast only when its counted size is under the broadcast limit."""
+def user_slices(rows: DataFrame, user: str = USER, slice_rows: int = HOT_USER_ROWS
+                ) -> DataFrame | None:
+    """``(user, _slices)`` for users holding more than ``slice_rows`` rows of ``rows``: the
+    number of slices their rows are cut into; None when there is no such user. Counting the
+    raw input (only its user column is read) over-estimates distinct items, which at worst
+    cuts a user into a few more slices than needed. The table holds at most
+    ``rows / slice_rows`` users, and it is broadcast only when its counted size is under the
+    broadcast limit."""
     heavy = (rows.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > slice_rows)
              .select(user, F.ceil(F.col("_n") / slice_rows).cast("int").alias("_slices")))
-    return broadcast_if_bounded(heavy, heavy.count())
+    n_heavy = heavy.count()
+    return broadcast_if_bounded(heavy, n_heavy) if n_heavy else None
 
 
 def pair_statistics(rows: DataFrame, value: str | None = None, user: str = USER,
-                    item: str = ITEM, slice_rows: int | None = None) -> DataFrame:
+                    item: str = ITEM, slices: DataFrame | None = None) -> DataFrame:
     """``(item_a, item_b, c[, dot])`` for ``item_a < item_b`` held by a common user.
 
     ``c`` counts common users. With ``value`` the rows must be unique per ``(user, item)`` and
     ``dot`` is the sum over common users of the product of the two values.
 
-    With ``slice_rows``, a user holding more rows than that is split: the left side of the
-    self-join is cut into slices by item hash and the right side is repeated once per slice,
-    so one heavy user's quadratic pair work is spread over many join keys (and tasks) instead
-    of one. Every pair is still produced exactly once per user."""
+    ``slices`` (from ``user_slices``) names heavy users and their slice counts: the left side
+    of such a user's self-join is cut into slices by item hash and the right side is repeated
+    once per slice, so one heavy user's quadratic pair work is spread over many join keys (and
+    tasks) instead of one. Every pair is still produced exactly once per user. Without
+    ``slices`` the plan is the plain self-join."""
     extra_a = [F.col(value).alias("_va")] if value else []
     extra_b = [F.col(value).alias("_vb")] if value else []
     left = rows.select(F.col(user).alias("_u"), F.col(item).alias("item_a"), *extra_a)
     right = rows.select(F.col(user).alias("_u"), F.col(item).alias("item_b"), *extra_b)
     keys = ["_u"]
-    if slice_rows is not None:
-        slices = user_slices(rows, user, slice_rows).withColumnRenamed(user, "_u")
+    if slices is not None:
+        slices = slices.withColumnRenamed(user, "_u")
         left = left.join(slices, "_u", "left").select(
             "*", F.pmod(F.xxhash64("item_a"), F.coalesce("_slices", F.lit(1))).cast("int")
             .alias("_slice")).drop("_slices")
@@ -106,7 +112,7 @@ def item_cooccurrence(ratings: DataFrame, lower: int | None = 2,
                       upper: int | None = 50) -> DataFrame:
     """``(item_a, item_b, users)`` in both directions, no diagonal."""
     stats = pair_statistics(active_baskets(ratings, lower, upper),
-                            slice_rows=None if upper is not None else HOT_USER_ROWS)
+                            slices=None if upper is not None else user_slices(ratings))
     return mirror(stats.select("item_a", "item_b", F.col("c").alias("users")))
 
 
@@ -122,7 +128,7 @@ def smoothed_jaccard(ratings: DataFrame, lower: int | None = 2, upper: int | Non
 
     ``f`` and ``c`` count users holding ``lower..upper`` distinct items (no bound when None)."""
     baskets = active_baskets(ratings, lower, upper)
-    stats = pair_statistics(baskets, slice_rows=None if upper is not None else HOT_USER_ROWS)
+    stats = pair_statistics(baskets, slices=None if upper is not None else user_slices(ratings))
     scored = _with_sizes(stats, audience_sizes(baskets), "users")
     sim = F.col("c") / (F.col("_fa") + F.col("_fb") - F.col("c") + F.lit(smoothing))
     return mirror(scored.select("item_a", "item_b", sim.cast("double").alias("sim")))
@@ -139,7 +145,7 @@ def jaccard_matrix(ratings: DataFrame, item_range: tuple[int | None, int | None]
         keep = users_with_size(baskets, item_range[0], item_range[1], user=ITEM, size_of=USER,
                                distinct=True)
         baskets = baskets.join(keep, ITEM, "left_semi")
-    stats = pair_statistics(baskets, slice_rows=HOT_USER_ROWS)
+    stats = pair_statistics(baskets, slices=user_slices(ratings))
     scored = _with_sizes(stats, audience_sizes(baskets), "users")
     sim = F.col("c") / (F.col("_fa") + F.col("_fb") - F.col("c"))
     return mirror(scored.select("item_a", "item_b", sim.cast("double").alias("sim")))
@@ -216,13 +222,15 @@ def symmetrize_neighbors(edges: DataFrame) -> DataFrame:
         "item_id", "rank", "neighbor_id", "sim")
 
 
-def item_cosine(current: DataFrame) -> DataFrame:
+def item_cosine(current: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Cosine between item rating columns for pairs with a common user, both directions.
 
     ``current`` must hold one rating per ``(user_id, item_id)``. Each norm covers every user
-    who rated the item."""
+    who rated the item. ``raw``, the table ``current`` was reduced from, is the cheaper input
+    for finding heavy users."""
     norms = current.groupBy(ITEM).agg(F.sqrt(F.sum(F.col(RATING) * F.col(RATING))).alias("norm"))
-    stats = pair_statistics(current, value=RATING, slice_rows=HOT_USER_ROWS)
+    stats = pair_statistics(current, value=RATING,
+                            slices=user_slices(raw if raw is not None else current))
     scored = _with_sizes(stats, norms, "norm")
     sim = F.least(F.lit(1.0), F.col("dot") / (F.col("_fa") * F.col("_fb")))
     return mirror(scored.where(F.col("dot") != 0).select("item_a", "item_b", sim.alias("sim")))

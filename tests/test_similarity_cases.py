@@ -151,7 +151,8 @@ def test_sliced_pairs_equal_plain_pairs(spark):
                                             for _ in range(4)]
     df = spark.createDataFrame(rows, "user_id long, item_id long").distinct()
     plain = sm.pair_statistics(df).collect()
-    sliced = sm.pair_statistics(df, slice_rows=7).collect()
+    sliced = sm.pair_statistics(df, slices=sm.user_slices(df, "user_id", 7)).collect()
     assert sorted(plain) == sorted(sliced)
     heavy = sm.user_slices(df, "user_id", 7).collect()
     assert [(r.user_id, r._slices) for r in heavy] == [(0, 18)]
+    assert sm.user_slices(df, "user_id", 1000) is None
