@@ -124,3 +124,15 @@ def test_classifier_outputs_agree_with_threshold(spark, data_root):
     scored = measurements.logistic_param_override(spark, data_dir).toPandas()
     assert ((scored.myProbability > 0.55).astype(float) == scored.prediction).all()
     assert (scored.sample_id % 4 == 0).all()
+
+
+def test_dense_ids_round_trip(spark):
+    from reclab.operators.factorization import DenseIds
+    small = spark.createDataFrame([(1, 5, 1.0), (7, 9, 2.0)], "user_id long, item_id long, rating double")
+    big = spark.createDataFrame([(10**12, 5, 1.0), (3, 2**40, 2.0)], "user_id long, item_id long, rating double")
+    for df, cast_only in ((small, True), (big, False)):
+        ids = DenseIds(df)
+        assert ids.cast_only == cast_only
+        enc = ids.encode(df)
+        assert enc.schema["user_id"].dataType.typeName() == "integer"
+        assert sorted(ids.decode(enc).collect()) == sorted(df.collect())
