@@ -37,16 +37,18 @@ def global_top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "ra
 
 
 def ordinal_positions(df: DataFrame, value_col: str, out_col: str = "idx",
-                      ranges: int = 64, weight_col: str | None = None,
-                      exclusive: bool = True) -> DataFrame:
+                      ranges: int | None = None, weight_col: str | None = None,
+                      exclusive: bool = True, rows_per_range: int = 2_000_000) -> DataFrame:
     """Add the running total of ``weight_col`` (1 per row when None) in ascending order of
     ``value_col``, counting rows strictly before each row (``exclusive``) or up to and
     including it. With distinct values and no weight this is the 0-based position.
 
     Ties in ``value_col`` are broken by nothing, so give distinct values when the position of
-    each row matters. The driver only sees ``ranges`` quantile cut points and one total per
-    range."""
-    spark = df.sparkSession
+    each row matters. The number of ranges grows with the row count (about ``rows_per_range``
+    rows each, at least 64) unless given, so no range outgrows one task. The driver only sees
+    the quantile cut points and one total per range."""
+    if ranges is None:
+        ranges = min(100_000, max(64, df.count() // rows_per_range + 1))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.select(F.col(value_col).cast("double").alias("_v")).approxQuantile("_v", probs, 0.001)
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]

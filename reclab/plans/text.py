@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import HashingTF, Tokenizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.functions.text import line_words, lower_tokens, text_lines, whitespace_runs_tokens
+from reclab.functions.text import (line_words, lower_tokens, space_tokens, text_lines,
+                                   whitespace_runs_tokens)
+from reclab.operators.metrics import probability_of_one
 from reclab.operators.ranking import global_top_k
+from reclab.operators.splits import fold_column
+from reclab.plans.reports import write_report
+from reclab.session import new_output_dir
 from reclab.sources import tables
 
 
@@ -114,24 +123,13 @@ SELECT token, count(*) AS n FROM (
 GROUP BY token ORDER BY token"""
 
 
-# --- Models over review text ----------------------------------------------------------------
+# --- Models over review text -------------------------------------------------------------
 
 def review_text_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None
                            ) -> DataFrame:
     """Tokenised, hashed review text; logistic regression (10 iterations) tuned by 2-fold
     cross-validation on ROC AUC over feature counts {10, 100, 1000} x regularisation
     {0.1, 0.01}; unlabelled reviews are scored with the chosen model."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import Tokenizer
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
-    from reclab.operators.metrics import probability_of_one
-    from reclab.operators.splits import fold_column
-    from reclab.plans.reports import write_report
-    from reclab.session import new_output_dir
-
     reviews = tables.read_table(spark, data_dir, "reviews", "review_id", "text", "label").where(
         F.col("text").isNotNull())
     train = fold_column(reviews.where(F.col("label").isNotNull()), "review_id", 2, 12345).cache()
@@ -163,11 +161,6 @@ def review_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     """Three-dimensional word vectors learned from all reviews' space-split tokens (every word
     kept); each review gets the mean of its tokens' vectors, repeats counted, zeros when it
     has no token. The learned word table is written beside the result."""
-    from pyspark.ml.feature import Word2Vec
-
-    from reclab.functions.text import space_tokens
-    from reclab.session import new_output_dir
-
     docs = _reviews(spark, data_dir).select("review_id", space_tokens(F.col("text")).alias("tokens"))
     model = Word2Vec(vectorSize=size, minCount=0, inputCol="tokens", outputCol="_v",
                      seed=12345).fit(docs)

@@ -111,8 +111,9 @@ def write_similarity_triples(edges: DataFrame, path: str, sep: str = "\t") -> st
 
 
 def rating_lines_text(ratings: DataFrame) -> DataFrame:
-    """``(user,item,rating)`` lines; a null rating is written as ``null``."""
-    rating_text = F.coalesce(F.col("rating").cast("string"), F.lit("null"))
+    """``(user,item,rating)`` lines; a null rating is written as ``null``. Ratings are plain
+    decimals with at least one fractional digit (``4.0``, ``3.5``)."""
+    rating_text = F.coalesce(plain_decimal(F.col("rating")), F.lit("null"))
     return ratings.select(F.concat(F.lit("("), F.col("user_id").cast("string"), F.lit(","),
                                    F.col("item_id").cast("string"), F.lit(","), rating_text,
                                    F.lit(")")).alias("line"))
