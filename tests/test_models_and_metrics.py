@@ -136,3 +136,15 @@ def test_dense_ids_round_trip(spark):
         enc = ids.encode(df)
         assert enc.schema["user_id"].dataType.typeName() == "integer"
         assert sorted(ids.decode(enc).collect()) == sorted(df.collect())
+
+
+def test_review_vectors_are_means_of_word_vectors(spark, data_root, scratch):
+    from reclab.plans import text
+    data_dir = os.path.join(data_root, "sf0.001")
+    docs = text.review_word_vectors(spark, data_dir, out_dir=scratch).toPandas()
+    words = {r.word: np.array(r.vector) for r in spark.read.parquet(f"{scratch}/words").collect()}
+    reviews = spark.read.parquet(f"{data_dir}/reviews.parquet").toPandas().set_index("review_id")
+    for rid, vector in zip(docs.review_id, docs.vector):
+        tokens = [t for t in reviews.loc[rid, "text"].split(" ") if t]
+        expected = np.mean([words[t] for t in tokens], axis=0) if tokens else np.zeros(3)
+        assert len(vector) == 3 and np.allclose(vector, expected, atol=1e-6)
