@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reclab.session import shared_dir
+
 
 def top_k_per_key(df: DataFrame, key: str | list[str], order: list[Column], k: int | None,
                   rank_col: str = "rank") -> DataFrame:
@@ -47,6 +49,11 @@ def ordinal_positions(df: DataFrame, value_col: str, out_col: str = "idx",
     each row matters. The number of ranges grows with the row count (about ``rows_per_range``
     rows each, at least 64) unless given, so no range outgrows one task. The driver only sees
     the quantile cut points and one total per range."""
+    # The input is read three times (count, cut points, numbering), so it is checkpointed once
+    # into the shared folder: later passes read the files and a lost executor does not
+    # recompute the upstream plan.
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
     if ranges is None:
         ranges = min(100_000, max(64, df.count() // rows_per_range + 1))
     probs = [i / ranges for i in range(1, ranges)]
