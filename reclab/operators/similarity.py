@@ -152,13 +152,17 @@ def jaccard_matrix(ratings: DataFrame, item_range: tuple[int | None, int | None]
 
 
 def pad_with_zero_scores(ranked_sparse: DataFrame, items: DataFrame, k: int,
-                         item: str = "item_id", other: str = "neighbor_id") -> DataFrame:
-    """Complete each item's list with zero-score neighbours and keep the best ``k``.
+                         candidates: DataFrame | None = None, item: str = "item_id",
+                         other: str = "neighbor_id") -> DataFrame:
+    """Complete the lists of ``items`` with zero-score neighbours from ``candidates`` (default:
+    ``items``) and keep the best ``k`` of each.
 
     Ties go to the smaller id, so a zero-score neighbour can only come from the ``k + 1``
-    smallest ids (one of them may be the item itself). Those ids travel as one broadcast array,
-    which bounds the padding to ``k + 1`` rows per item whatever the catalogue size."""
-    lowest = (items.select(F.col(item).alias("_id")).orderBy("_id").limit(k + 1)
+    smallest candidate ids (one of them may be the item itself). Those ids travel as one
+    broadcast array, which bounds the padding to ``k + 1`` rows per item whatever the
+    catalogue size."""
+    pool = items if candidates is None else candidates
+    lowest = (pool.select(F.col(item).alias("_id")).orderBy("_id").limit(k + 1)
               .agg(F.collect_list("_id").alias("_lowest")))
     pads = (items.select(F.col(item)).crossJoin(F.broadcast(lowest))
             .select(item, F.explode("_lowest").alias(other))
@@ -201,15 +205,7 @@ def seed_jaccard(interactions: DataFrame, seeds: DataFrame, k: int = 2) -> DataF
     present_seeds = sizes.join(seeds.select(F.col(ITEM)), ITEM, "left_semi").select(
         F.col(ITEM).alias("item_id"))
     candidates = sizes.select(F.col(ITEM).alias("item_id"))
-    lowest = (candidates.select(F.col("item_id").alias("_id")).orderBy("_id").limit(k + 1)
-              .agg(F.collect_list("_id").alias("_lowest")))
-    pads = (present_seeds.crossJoin(F.broadcast(lowest))
-            .select("item_id", F.explode("_lowest").alias("neighbor_id"))
-            .where(F.col("item_id") != F.col("neighbor_id"))
-            .withColumn("sim", F.lit(0.0))
-            .join(top.select("item_id", "neighbor_id"), ["item_id", "neighbor_id"], "left_anti"))
-    edges = top.unionByName(pads)
-    return top_k_per_key(edges, "item_id", best_first(), k).drop("rank")
+    return pad_with_zero_scores(top, present_seeds, k, candidates).drop("rank")
 
 
 def symmetrize_neighbors(edges: DataFrame) -> DataFrame:
@@ -271,22 +267,24 @@ def directed_similarity(events: DataFrame, lower: int | None = 2, upper: int | N
                          sim.cast("double").alias("sim"))
 
 
+def user_norms(df: DataFrame, user: str = USER) -> DataFrame:
+    """``(user, norm)``: the Euclidean norm of each user's ratings."""
+    return df.groupBy(user).agg(F.sqrt(F.sum(F.col(RATING) * F.col(RATING))).alias("norm"))
+
+
 def user_cosine(probes: DataFrame, users: DataFrame, probe_col: str = "newcomer_id") -> DataFrame:
     """Cosine between each probe user's ratings and every user's ratings, aligned by item.
 
     Both inputs hold one rating per ``(user_id, item_id)``. Norms cover all of a user's items;
     only pairs with a common item get a row, with ``common`` = number of common items."""
-    def norms(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(USER).agg(F.sqrt(F.sum(F.col(RATING) * F.col(RATING))).alias(name)) \
-                 .withColumnRenamed(USER, "_id_" + name)
-
     p = probes.select(F.col(USER).alias(probe_col), ITEM, F.col(RATING).alias("_rp"))
     u = users.select(USER, ITEM, F.col(RATING).alias("_ru"))
     dots = (p.join(u, ITEM).groupBy(probe_col, USER)
             .agg(F.sum(F.col("_rp") * F.col("_ru")).alias("_dot"),
                  F.count(F.lit(1)).cast("int").alias("common")))
-    pn = norms(probes, "_np").withColumnRenamed("_id__np", probe_col)
-    un = norms(users, "_nu").withColumnRenamed("_id__nu", USER)
-    scored = dots.join(pn, probe_col).join(un, USER)
+    probe_norms = user_norms(probes).select(F.col(USER).alias(probe_col),
+                                            F.col("norm").alias("_np"))
+    other_norms = user_norms(users).select(USER, F.col("norm").alias("_nu"))
+    scored = dots.join(probe_norms, probe_col).join(other_norms, USER)
     sim = F.least(F.lit(1.0), F.col("_dot") / (F.col("_np") * F.col("_nu")))
     return scored.where(F.col("_dot") != 0).select(probe_col, USER, sim.alias("sim"), "common")
