@@ -29,6 +29,10 @@ DEFAULT_CONF = {
     # and checkpoints incrementally instead of holding every key on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit only each batch's change log (snapshots are taken in the background) and skip
+    # the per-write lookup that keeps an exact row count of the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

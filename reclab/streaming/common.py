@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -39,3 +41,44 @@ def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if path.startswith("/") and not os.path.exists(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("text").load(path).limit(1).collect()
+        return True
+    except Exception as err:  # a missing path is the only expected failure
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+
+
+def committed_batch_writer(root: str):
+    """A ``foreachBatch`` function that commits each micro-batch's rows exactly once without
+    overwriting or deleting anything.
+
+    Rows go to ``root/data/batch_id=<id>/attempt=<uuid>``; afterwards a marker naming that
+    attempt is written to ``root/commits/batch_id=<id>``. A batch replayed after a failure
+    finds its marker and is skipped, or, if the earlier attempt died before its marker, writes
+    a new attempt; readers take only attempts named by a marker."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marker = f"{root}/commits/batch_id={batch_id}"
+        if _exists(spark, marker):
+            return
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{root}/data/batch_id={batch_id}/attempt={attempt}")
+        spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.json(marker)
+    return handle
+
+
+def read_committed(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of committed attempts written by ``committed_batch_writer``."""
+    if root.startswith("/") and not os.path.exists(f"{root}/commits"):
+        return spark.createDataFrame([], schema)
+    commits = spark.read.schema("attempt string, batch_id long").json(f"{root}/commits")
+    full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
+    data = spark.read.schema(full).parquet(f"{root}/data")
+    # One commit row per micro-batch: a small table next to the data it selects.
+    return data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").select(
+        *schema.fieldNames())

@@ -12,7 +12,8 @@ from reclab.sources import tables
 from reclab.sources.rating_lines import classify_lines
 from reclab.sources.tables import table_path
 from reclab.sources.text_files import write_table
-from reclab.streaming.common import append_until_caught_up, read_sink, read_stream
+from reclab.streaming.common import (append_until_caught_up, committed_batch_writer,
+                                     read_committed, read_sink, read_stream)
 
 LINE_SCHEMA = (StructType().add("file_name", StringType()).add("line_no", LongType())
                .add("value", StringType()))
@@ -21,8 +22,8 @@ VALID_SCHEMA = (StructType().add("file_name", StringType()).add("line_no", LongT
                 .add("rating", DoubleType()).add("ts", LongType()))
 RATING_SCHEMA = (StructType().add("user_id", LongType()).add("item_id", LongType())
                  .add("rating", DoubleType()).add("ts", LongType()))
-PAIR_SCHEMA = (StructType().add("user_id", LongType()).add("item_a", LongType())
-               .add("item_b", LongType()))
+COUNT_SCHEMA = (StructType().add("item_a", LongType()).add("item_b", LongType())
+                .add("users", LongType()))
 
 
 def ingest_rating_lines(spark: SparkSession, source: str, base_ratings: DataFrame, out_dir: str,
@@ -60,17 +61,27 @@ def count_cooccurrence(spark: SparkSession, source: str, out_dir: str,
 
     The stream deduplicates ``(user, item)`` and joins it with itself on the user, a
     stream-stream join that emits each pair of a user's items once, when its later item
-    arrives; the pairs are appended exactly once and the counts are their totals per pair.
-    Work per batch grows with the new items times their users' basket sizes."""
+    arrives. Each micro-batch's pairs are counted per ``(item_a, item_b)`` before they are
+    written, so the output grows with the distinct pairs a batch touches rather than with
+    users times pairs, and each batch is committed exactly once; the counts are the sums over
+    committed batches. Work per batch grows with the new items times their users' baskets."""
     stream = read_stream(spark, source, RATING_SCHEMA, files_per_batch)
     held = stream.select(rt.USER, rt.ITEM).dropDuplicates([rt.USER, rt.ITEM])
     a = held.select(F.col(rt.USER).alias("_ua"), F.col(rt.ITEM).alias("item_a"))
     b = held.select(F.col(rt.USER).alias("_ub"), F.col(rt.ITEM).alias("item_b"))
     pairs = a.join(b, (F.col("_ua") == F.col("_ub")) & (F.col("item_a") != F.col("item_b")))
-    append_until_caught_up(pairs.select(F.col("_ua").alias(rt.USER), "item_a", "item_b"),
-                           f"{out_dir}/pairs", f"{out_dir}/checkpoint")
-    return (read_sink(spark, f"{out_dir}/pairs", PAIR_SCHEMA).groupBy("item_a", "item_b")
-            .agg(F.count(F.lit(1)).alias("users")))
+    commit = committed_batch_writer(f"{out_dir}/increments")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
+        commit(counts, batch_id)
+
+    query = (pairs.select("item_a", "item_b").writeStream.foreachBatch(handle)
+             .option("checkpointLocation", f"{out_dir}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return (read_committed(spark, f"{out_dir}/increments", COUNT_SCHEMA)
+            .groupBy("item_a", "item_b").agg(F.sum("users").alias("users")))
 
 
 def streaming_item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

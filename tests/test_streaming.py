@@ -75,3 +75,18 @@ def test_login_streams_equal_batch(spark, scratch):
     assert got == {("u1", datetime.date(2024, 3, 1)): 1, ("u1", datetime.date(2024, 3, 2)): 1,
                    ("u2", datetime.date(2024, 3, 1)): 1, ("u1", datetime.date(2024, 2, 24)): 1,
                    ("u3", datetime.date(2024, 3, 6)): 1}
+
+
+def test_committed_batches_are_applied_once(spark, scratch):
+    from pyspark.sql.types import LongType, StructType
+    from reclab.streaming.common import committed_batch_writer, read_committed
+    schema = StructType().add("x", LongType())
+    root = os.path.join(scratch, "sink")
+    write = committed_batch_writer(root)
+    write(spark.createDataFrame([(1,), (2,)], schema), 0)
+    write(spark.createDataFrame([(1,), (2,)], schema), 0)  # replay of a committed batch
+    # An attempt that died before its commit marker: its rows must stay invisible.
+    spark.createDataFrame([(99,)], schema).write.parquet(
+        os.path.join(root, "data", "batch_id=1", "attempt=dead"))
+    write(spark.createDataFrame([(3,)], schema), 1)
+    assert sorted(r.x for r in read_committed(spark, root, schema).collect()) == [1, 2, 3]
