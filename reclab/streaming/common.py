@@ -26,14 +26,36 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of a new stream's state: the session's shuffle width, but at most four per
+    core of the cluster, since every state partition is a store that each batch loads and
+    commits."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(width, 4 * spark.sparkContext.defaultParallelism))
+
+
+def run_until_caught_up(writer, checkpoint: str, spark: SparkSession) -> StreamingQuery:
+    """Start ``writer`` with ``checkpoint``, process everything available now, then stop. A
+    later call with the same checkpoint resumes, keeping the state partitioning it started
+    with. The stream copies the session when it starts, so the state width set here only
+    applies to it."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        query = (writer.option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, previous)
+    query.awaitTermination()
+    return query
+
+
 def append_until_caught_up(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append the stream ``df`` to Parquet files under ``path``, processing everything
     available now and then stopping. A later call with the same folders resumes."""
-    query = (df.writeStream.format("parquet").outputMode("append")
-             .option("path", path).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    writer = df.writeStream.format("parquet").outputMode("append").option("path", path)
+    return run_until_caught_up(writer, checkpoint, df.sparkSession)
 
 
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -44,6 +66,9 @@ def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    plain = path[len("file:"):] if path.startswith("file:") else path
+    if plain.startswith("/"):
+        return os.path.exists(plain)
     try:
         spark.read.format("text").load(path).limit(1).collect()
         return True

@@ -13,7 +13,8 @@ from reclab.sources.rating_lines import classify_lines
 from reclab.sources.tables import table_path
 from reclab.sources.text_files import write_table
 from reclab.streaming.common import (append_until_caught_up, committed_batch_writer,
-                                     read_committed, read_sink, read_stream)
+                                     read_committed, read_sink, read_stream,
+                                     run_until_caught_up)
 
 LINE_SCHEMA = (StructType().add("file_name", StringType()).add("line_no", LongType())
                .add("value", StringType()))
@@ -76,10 +77,8 @@ def count_cooccurrence(spark: SparkSession, source: str, out_dir: str,
         counts = batch.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
         commit(counts, batch_id)
 
-    query = (pairs.select("item_a", "item_b").writeStream.foreachBatch(handle)
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_until_caught_up(pairs.select("item_a", "item_b").writeStream.foreachBatch(handle),
+                        f"{out_dir}/checkpoint", spark)
     return (read_committed(spark, f"{out_dir}/increments", COUNT_SCHEMA)
             .groupBy("item_a", "item_b").agg(F.sum("users").alias("users")))
 
