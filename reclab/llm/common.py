@@ -68,3 +68,55 @@ def running_total(rows: DataFrame, by: list[str], spot: str, value: str, n_rows:
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (cut.withColumn(name, F.sum(value).over(within)).join(offsets, key)
             .withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before"))
+
+
+def slot_of(*key: str | Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(slots))
+
+
+def shared_slots(rows: DataFrame, at_least: int = 2) -> DataFrame:
+    """The values of ``slot`` that ``at_least`` so many rows hold, as a bit map with one row for
+    every 64 slots."""
+    bit = F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")
+    return (rows.groupBy("slot").count().where(F.col("count") >= at_least)
+            .groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits")))
+
+
+def in_shared_slot(rows: DataFrame, shared: DataFrame, name: str) -> DataFrame:
+    """Add the boolean ``name``: does the row's slot hold another row? The map is bounded by
+    its number of slots, whatever the input, and is therefore broadcast."""
+    hit = F.expr("coalesce(shiftright(bits, CAST(slot % 64 AS INT)) & 1L, 0L) = 1L")
+    return (rows.withColumn("word", F.floor(F.col("slot") / 64))
+            .join(F.broadcast(shared), "word", "left").withColumn(name, hit)
+            .drop("word", "bits", "slot"))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of a graph by connected component: (node, label), the smallest node.
+
+    ``edges`` has the columns a and b. Each round ties every node's larger neighbours to its
+    smallest one, then does the same with its smaller neighbours, until each component is a star;
+    a graph of n nodes takes about log n rounds. Nodes without edges to others are left out.
+    """
+    def stars(e: DataFrame) -> DataFrame:
+        both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+            e.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = both.where("v > u").join(least, "u").select(
+            F.col("v").alias("a"), F.least("u", "m").alias("b"))
+        root = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(root, "a").where("b <> m").select(F.col("b").alias("a"),
+                                                             F.col("m").alias("b"))
+        return small.unionByName(root.withColumnRenamed("m", "b")).distinct()
+
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    now = checkpointed(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    was, seen = None, state(now)
+    while was != seen:
+        now, was = checkpointed(stars(now)), seen
+        seen = state(now)
+    roots = now.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    return now.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.llm.common import checkpointed
+from reclab.llm.common import checkpointed, in_shared_slot, shared_slots, slot_of
 from reclab.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -29,26 +29,6 @@ def folded(text: str | Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
-def _slot(*key: str | Column, slots: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(slots))
-
-
-def _shared_slots(rows: DataFrame, slots: int) -> DataFrame:
-    """The slots that hold two rows or more, as a bit map of at most ``slots / 64`` rows."""
-    bit = F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")
-    return (rows.groupBy("slot").count().where("count > 1")
-            .groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits")))
-
-
-def _in_shared_slot(rows: DataFrame, shared: DataFrame, name: str) -> DataFrame:
-    """Add the boolean ``name``: does the row's slot hold another row? The map is bounded by
-    its number of slots, whatever the input, and is therefore broadcast."""
-    hit = F.expr("coalesce(shiftright(bits, CAST(slot % 64 AS INT)) & 1L, 0L) = 1L")
-    return (rows.withColumn("word", F.floor(F.col("slot") / 64))
-            .join(F.broadcast(shared), "word", "left").withColumn(name, hit)
-            .drop("word", "bits", "slot"))
-
-
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 prefix_chars: int = 128, slots: int = 1 << 20,
                 digest_all: bool = False) -> DataFrame:
@@ -65,13 +45,13 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(F.octet_length(text_col), F.lit(0)).alias("n"))
-    sized = rows.withColumn("slot", _slot("n", slots=slots))
-    by_length = _in_shared_slot(sized, _shared_slots(sized.select("slot"), slots), "same_length")
+    sized = rows.withColumn("slot", slot_of("n", slots=slots))
+    by_length = in_shared_slot(sized, shared_slots(sized.select("slot")), "same_length")
     prefix = folded(F.substring("text", 1, prefix_chars))
     begun = by_length.withColumn(
-        "slot", F.when(F.col("same_length"), _slot("n", prefix, slots=slots)))
-    survivors = _shared_slots(begun.where("same_length").select("slot"), slots)
-    by_prefix = _in_shared_slot(begun, survivors, "same_prefix")
+        "slot", F.when(F.col("same_length"), slot_of("n", prefix, slots=slots)))
+    survivors = shared_slots(begun.where("same_length").select("slot"))
+    by_prefix = in_shared_slot(begun, survivors, "same_prefix")
     whole = F.sha2(folded("text"), 256)
     hashed = checkpointed(by_prefix.select(
         "id", "same_prefix",
