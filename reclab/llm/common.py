@@ -75,20 +75,39 @@ def slot_of(*key: str | Column, slots: int) -> Column:
 
 
 def shared_slots(rows: DataFrame, at_least: int = 2) -> DataFrame:
-    """The values of ``slot`` that ``at_least`` so many rows hold, as a bit map with one row for
+    """The values of ``_slot`` that ``at_least`` so many rows hold, as a bit map with one row for
     every 64 slots."""
-    bit = F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")
-    return (rows.groupBy("slot").count().where(F.col("count") >= at_least)
-            .groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    bit = F.expr("shiftleft(1L, CAST(_slot % 64 AS INT))")
+    return (rows.groupBy("_slot").count().where(F.col("count") >= at_least)
+            .groupBy(F.floor(F.col("_slot") / 64).alias("_word")).agg(F.bit_or(bit).alias("_bits")))
 
 
 def in_shared_slot(rows: DataFrame, shared: DataFrame, name: str) -> DataFrame:
-    """Add the boolean ``name``: does the row's slot hold another row? The map is bounded by
-    its number of slots, whatever the input, and is therefore broadcast."""
-    hit = F.expr("coalesce(shiftright(bits, CAST(slot % 64 AS INT)) & 1L, 0L) = 1L")
-    return (rows.withColumn("word", F.floor(F.col("slot") / 64))
-            .join(F.broadcast(shared), "word", "left").withColumn(name, hit)
-            .drop("word", "bits", "slot"))
+    """Replace ``_slot`` by the boolean ``name``: is the row's slot in the bit map? The map is
+    bounded by its number of slots, whatever the input, and is therefore broadcast."""
+    hit = F.expr("coalesce(shiftright(_bits, CAST(_slot % 64 AS INT)) & 1L, 0L) = 1L")
+    return (rows.withColumn("_word", F.floor(F.col("_slot") / 64))
+            .join(F.broadcast(shared), "_word", "left").withColumn(name, hit)
+            .drop("_word", "_bits", "_slot"))
+
+
+def marked(rows: DataFrame, on: list[Column], marks: DataFrame,
+           slots: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+    """Left-join ``rows`` with ``marks`` without moving most rows that have no mark.
+
+    ``marks`` begins with the key columns that ``on`` is compared with, nulls being equal; its
+    other columns are added. A bit map of bounded size tells rows that surely have no mark. They
+    are returned second, as they were; all others come first, some with null marks.
+    """
+    keys = [f"_mark{i}" for i in range(len(on))]
+    marks = marks.withColumnsRenamed(dict(zip(marks.columns, keys)))
+    held = shared_slots(marks.select(slot_of(*keys, slots=slots).alias("_slot")), 1)
+    told = in_shared_slot(rows.withColumn("_slot", slot_of(*on, slots=slots)), held, "_held")
+    same = F.lit(True)
+    for column, key in zip(on, keys):
+        same &= column.eqNullSafe(F.col(key))
+    return (told.where("_held").join(marks, same, "left").drop("_held", *keys),
+            told.where("NOT _held").drop("_held"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -120,3 +139,11 @@ def components(edges: DataFrame) -> DataFrame:
         seen = state(now)
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once as a Parquet table in the shared folder and read back: smaller than
+    a checkpoint for wide tables. The table stays until the shared folder is cleared."""
+    folder = new_shared_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

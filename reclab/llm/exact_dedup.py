@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.llm.common import checkpointed, in_shared_slot, shared_slots, slot_of
+from reclab.llm.common import checkpointed, in_shared_slot, marked, shared_slots, slot_of
 from reclab.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -45,12 +45,12 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(F.octet_length(text_col), F.lit(0)).alias("n"))
-    sized = rows.withColumn("slot", slot_of("n", slots=slots))
-    by_length = in_shared_slot(sized, shared_slots(sized.select("slot")), "same_length")
+    sized = rows.withColumn("_slot", slot_of("n", slots=slots))
+    by_length = in_shared_slot(sized, shared_slots(sized.select("_slot")), "same_length")
     prefix = folded(F.substring("text", 1, prefix_chars))
     begun = by_length.withColumn(
-        "slot", F.when(F.col("same_length"), slot_of("n", prefix, slots=slots)))
-    survivors = shared_slots(begun.where("same_length").select("slot"))
+        "_slot", F.when(F.col("same_length"), slot_of("n", prefix, slots=slots)))
+    survivors = shared_slots(begun.where("same_length").select("_slot"))
     by_prefix = in_shared_slot(begun, survivors, "same_prefix")
     whole = F.sha2(folded("text"), 256)
     hashed = checkpointed(by_prefix.select(
@@ -75,19 +75,16 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without all but one row of each group of equal texts: that with the largest id.
 
-    Only the ids of dropped rows are joined, so rows that are alone keep all their columns as
-    they are. Repeated rows with one id and one text count as copies too.
+    All columns stay as they are. Repeated rows with one id and one text count as copies too.
     """
-    copies = find_copies(docs, id_col, text_col).where("group_size > 1")
-    key = [F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest")]
-    matched = copies.select(*key, "kept").groupBy("_id", "_digest").agg(F.max("kept").alias("_kept"))
-    rows = docs.withColumn("_text_digest", F.sha2(folded(text_col), 256))
-    met = rows.join(matched, F.col(id_col).eqNullSafe(F.col("_id"))
-                    & (F.col("_text_digest") == F.col("_digest")), "left")
-    added = ["_text_digest", "_id", "_digest", "_kept"]
-    alone = met.where("_kept IS NULL").drop(*added)
-    kept = met.where("_kept").dropDuplicates(["_text_digest"]).drop(*added)
-    return alone.unionByName(kept)
+    copies = (find_copies(docs, id_col, text_col).where("group_size > 1")
+              .groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_text_sha256"))
+              .agg(F.max("kept").alias("_kept")))
+    digest = F.sha2(folded(text_col), 256)
+    met, others = marked(docs, [F.col(id_col), digest], copies)
+    kept = met.where("_kept").withColumn("_digest", digest).dropDuplicates(["_digest"])
+    return (others.unionByName(met.where("_kept IS NULL").drop("_kept"))
+            .unionByName(kept.drop("_kept", "_digest")))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,8 +185,9 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                                                   **settings))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``docs``, from every byte of each text.
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                       lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
+    """Add the predicted language and its score to ``docs``, from every byte of each text.
 
     The network labels every position of every word; a document's probabilities are their means.
     Words that repeat within a batch are labelled once. Null texts and texts without a letter
@@ -194,9 +195,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     stay as they are, but columns that already bear the added names are replaced.
     """
     spark = docs.sparkSession
-    rest = docs.drop("lang_pred", "score")
+    rest = docs.drop(lang_col, score_col)
     if not model.languages:
-        return rest.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return rest.withColumns({lang_col: F.lit(UNKNOWN), score_col: F.lit(0.0)})
     shared = spark.sparkContext.broadcast((model.languages, model.network))
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
 
@@ -207,14 +208,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             best, score = known.predict(batch.column(text_col))
             letters = batch.column("_has_letter").to_numpy(zero_copy_only=False).astype(bool)
             out = batch.drop_columns(["_has_letter"])
-            out = out.append_column("lang_pred", names.take(
+            out = out.append_column(lang_col, names.take(
                 pa.array(np.where(letters, best, len(known.languages)))))
-            yield out.append_column("score", pa.array(np.where(letters, score, 0.0)))
+            yield out.append_column(score_col, pa.array(np.where(letters, score, 0.0)))
 
-    schema = rest.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = rest.withColumns({lang_col: F.lit(""), score_col: F.lit(0.0)}).schema
     return rest.withColumn("_has_letter", has_letter).mapInArrow(predicted, schema)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that have no language: null texts and texts without a letter."""
+    found = identify_languages(docs, model, text_col, "_language", "_score")
+    return found.where(F.col("_language") != UNKNOWN).drop("_language", "_score")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")

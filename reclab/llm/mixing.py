@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from reclab.llm.common import checkpointed, running_total, uniform
 from reclab.sources.tables import read_table
 
+#: Most sources whose limits are broadcast; with more, they are joined by a shuffle.
+BROADCAST_SOURCES = 10_000
+
 
 def word_count(text: str | Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
@@ -64,7 +67,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source's words differ from its target by half a document at most.
 
     Returns the id, ``size``, ``source_size``, ``target``, ``taken`` (words taken, repeats
-    counted), ``source``, ``copies`` and ``finish_time``, range-sorted by finish time. Null
+    counted), ``source``, ``copies``, ``finish_time`` and ``spot`` (the place in the shuffled
+    queue, from 0 to 1), range-sorted by finish time. Null
     texts have size 0 and are never taken; null is a source of its own. Repeated rows queue
     separately. An empty table gives an empty result.
     """
@@ -86,11 +90,34 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     mixed = served.withColumn("copies", copies.cast("int")).withColumn("finish_time", finish)
     return (mixed.select(F.col("id").alias(id_col), "size", "source_size", "target",
                          (F.col("size") * F.col("copies")).alias("taken"), "source", "copies",
-                         "finish_time")
+                         "finish_time", "spot")
             .repartitionByRange(F.col("finish_time").asc_nulls_last())
             .sortWithinPartitions(F.col("finish_time").asc_nulls_last(), id_col))
 
 
+def take_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 source_col: str = "source", max_repeats: int = 3, seed: int = 0,
+                 **settings) -> DataFrame:
+    """The rows of ``docs`` that ``mix_sources`` takes, each as often as it takes them.
+
+    A source takes its queue from the front, so one place in the queue for each number of copies
+    says what it takes. These few numbers are joined to the documents, whose texts do not move.
+    """
+    mixed = mix_sources(docs, id_col, text_col, source_col, max_repeats=max_repeats, seed=seed,
+                        **settings)
+    ends = checkpointed(mixed.groupBy(F.col("source").alias("_source")).agg(F.array(*[
+        F.max(F.when(F.col("copies") >= n, F.col("spot"))) for n in range(1, max_repeats + 1)
+    ]).alias("_ends")))
+    small = F.broadcast(ends) if ends.count() <= BROADCAST_SOURCES else ends
+    spot = uniform(id_col, text_col, seed=seed)
+    words = word_count(text_col)
+    copies = F.when(words == 0, 0).otherwise(F.size(F.filter("_ends", lambda end: end >= spot)))
+    return (docs.join(small, F.col(source_col).eqNullSafe(F.col("_source")))
+            .withColumn("_copies", copies).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .drop("_source", "_ends", "_copies", "_copy"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mixture as large as the corpus takes from each document."""
     return mix_sources(read_table(spark, data_dir, "documents", "doc_id", "text", "source"))

@@ -13,8 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.llm.common import (checkpointed, components, in_shared_slot, shared_slots, slot_of,
-                               text_slices)
+from reclab.llm.common import checkpointed, components, marked, text_slices
 from reclab.sources.tables import read_table
 
 #: MinHash values in a signature, and those in one band. Texts with similarity 0.8 agree in no
@@ -189,18 +188,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.count("*").alias("weight"), F.min(F.struct("id", "text_key")).alias("one"))
     chosen = checkpointed(
         near.join(sizes, "label").join(texts, "node")
-        .select("digest", "weight", "label", "blocks",
-                F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int").alias("block"),
-                F.col("one.id").alias("_id"), F.col("one.text_key").alias("_key")))
+        .select("one.id", "one.text_key", "digest", "weight", "label", "blocks",
+                F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int").alias("block")))
 
     # 2. Their texts are read again; a bit map keeps most others out of the shuffle.
-    slots = 1 << 20
-    wanted = shared_slots(chosen.select(slot_of("_id", "_key", slots=slots).alias("slot")), 1)
-    possible = in_shared_slot(rows.withColumn("slot", slot_of("id", "text_key", slots=slots)),
-                              wanted, "wanted").where("wanted").drop("wanted")
-    met = possible.join(chosen, F.col("id").eqNullSafe(F.col("_id"))
-                        & (F.col("text_key") == F.col("_key"))).select(
-        "text", "digest", "weight", "label", "blocks", "block")
+    met = marked(rows, [F.col("id"), F.col("text_key")], chosen)[0].where("digest IS NOT NULL")
+    met = met.select("text", "digest", "weight", "label", "blocks", "block")
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -250,9 +243,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     gone = (near_duplicates(docs, id_col, text_col, words, threshold)
             .where(~F.col(id_col).eqNullSafe(F.col("group_id")))
-            .select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_id"])
-                     & (F.xxhash64(docs[text_col]) == gone["_key"]), "left_anti")
+            .select(id_col, "text_key", F.lit(True).alias("_gone")).distinct())
+    met, others = marked(docs, [F.col(id_col), F.xxhash64(text_col)], gone)
+    return others.unionByName(met.where("_gone IS NULL").drop("_gone"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
