@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reclab.session import shared_dir
 
 #: Rows that one range of a distributed running total holds on average.
-ROWS_PER_RANGE = 10_000
+ROWS_PER_RANGE = 4_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

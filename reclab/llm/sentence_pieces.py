@@ -95,14 +95,17 @@ class PieceCodec:
         self.scores, self.halves, self.starts = tables.scores, tables.halves, tables.starts
         self.prefix = tables.prefix
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if self.kinds[i] == BYTE}
-        self.byte_values = {i: b for b, i in self.bytes.items()}
+        self.byte_values = {i: bytes([b]) for b, i in self.bytes.items()}
+        # What each id reads as: null for single bytes, nothing for marks such as the end of text.
+        self.plain = [None if k == BYTE else "" if k == CONTROL else p.replace(SPACE, " ")
+                      for p, k in zip(self.pieces, self.kinds)]
         self.longest = max(map(len, self.ids))
         # Where no piece continues from other text into a space, words can be encoded alone.
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
         self._after: dict[str, dict[str, int]] = {}
         self._n_pairs = 0
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
     def stays(self, left: str, right: str) -> bool:
         """Do two neighbouring pieces stay apart and whole? ``left`` is empty at the start.
@@ -169,6 +172,38 @@ class PieceCodec:
                 last += [None] * meet
         yield from self._path(last, size - first)
 
+    def split_short(self, word: str) -> list[str]:
+        """The same pieces for a word that fits into the window, visiting fewer positions.
+
+        A position has one best last piece, so any path of pieces that stay apart and reaches the
+        end is the best one. Longer pieces are followed first, and a path that gets stuck is taken
+        back by one piece.
+        """
+        ids, known, size, longest = self.ids, self._after, len(word), self.longest
+        path, ends = [""], [0]
+        start, end = 0, min(size, longest)
+        while start < size:
+            left = path[-1]
+            after = known.get(left) or {}
+            while end > start:
+                part = word[start:end]
+                if part in ids or end == start + 1:
+                    found = after.get(part)
+                    if found is None:
+                        found = self._meeting(left, part)
+                    if found & FITS:
+                        break
+                end -= 1
+            if end > start:
+                path.append(part)
+                ends.append(end)
+                start, end = end, min(size, end + longest)
+            else:
+                path.pop()
+                end = ends.pop() - 1
+                start = ends[-1]
+        return path[1:]
+
     @staticmethod
     def _path(last: list[str | None], end: int) -> list[str]:
         path = []
@@ -177,44 +212,38 @@ class PieceCodec:
             end -= len(last[end])
         return path[::-1]
 
-    def _word_ids(self, word: str) -> list[int]:
+    def _word_ids(self, word: str) -> bytes:
+        """Token ids of a word as packed 32-bit numbers, remembered if the word is short."""
         ids: list[int] = []
-        for piece in self.split(word):
+        short = len(word) <= KNOWN_CHARS
+        for piece in self.split_short(word) if short else self.split(word):
             found = self.ids.get(piece)
             ids += [found] if found is not None else [self.bytes[b] for b in piece.encode()]
-        return ids
-
-    def encode(self, text: str | None) -> list[int]:
+        packed = np.array(ids, np.int32).tobytes()
+        if short:
+            if len(self._known) >= KNOWN_WORDS:
+                self._known.clear()
+            self._known[word] = packed
+        return packed
+
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text; none for null or empty texts. No begin or end token is added."""
         if not text:
-            return []
-        ids, known = [], self._known
-        for word in self.words.findall(self.prefix + text.replace(" ", SPACE)):
-            found = known.get(word)
-            if found is None:
-                found = self._word_ids(word)
-                if len(word) <= KNOWN_CHARS:
-                    if len(known) >= KNOWN_WORDS:
-                        known.clear()
-                    known[word] = found
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
+            return np.empty(0, np.int32)
+        get, new = self._known.get, self._word_ids
+        words = self.words.findall(self.prefix + text.replace(" ", SPACE))
+        return np.frombuffer(b"".join([get(w) or new(w) for w in words]), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of token ids. It equals the encoded text, but a written-out ``▁`` comes
         back as a space, which pieces cannot tell from it."""
-        parts, pending = [], bytearray()
-        for i in ids:
-            if self.kinds[i] == BYTE:
-                pending.append(self.byte_values[i])
-                continue
-            if pending:
-                parts.append(pending.decode("utf-8", "replace"))
-                pending.clear()
-            if self.kinds[i] != CONTROL:
-                parts.append(self.pieces[i])
-        parts.append(pending.decode("utf-8", "replace"))
-        return "".join(parts).replace(SPACE, " ")[len(self.prefix):]
+        plain = self.plain
+        try:
+            text = "".join([plain[i] for i in ids.tolist()])
+        except TypeError:  # bytes stand for characters without a piece of their own
+            text = b"".join([self.byte_values[i] if plain[i] is None else plain[i].encode()
+                             for i in ids.tolist()]).decode("utf-8", "replace")
+        return text[len(self.prefix):]
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text",
@@ -229,7 +258,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text",
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(PieceTables(**tables.value))
         for batch in text_slices(batches, text_col, 4 << 20):
-            found = [np.array(codec.encode(t.as_py()), np.int32) for t in batch.column(text_col)]
+            found = [codec.encode(text) for text in batch.column(text_col).to_pylist()]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
             yield batch.append_column(ids_col, ids)
@@ -250,8 +279,11 @@ def decode_pieces(rows: DataFrame, model_file: str, ids_col: str = "token_ids",
         for batch in batches:
             for start in range(0, len(batch), 500):
                 some = batch.slice(start, 500)
-                texts = [None if x is None else codec.decode(x)
-                         for x in some.column(ids_col).to_pylist()]
+                lists = some.column(ids_col)
+                ids = lists.values.to_numpy(zero_copy_only=False)
+                ends = lists.offsets.to_pylist()
+                texts = [codec.decode(ids[a:b]) if valid else None for a, b, valid in zip(
+                    ends[:-1], ends[1:], lists.is_valid().to_pylist())]
                 yield some.append_column(text_col, pa.array(texts, pa.string()))
 
     rest = rows.drop(text_col)
