@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.llm.common import new_shared_folder
+from reclab.llm.common import marked, new_shared_folder
 from reclab.sources.tables import read_table
 
 CRLF = "\r\n"
@@ -61,7 +61,9 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
                         F.sha1(payload.cast("binary")).alias("digest"))
     shared = (rows.where(F.col("n") >= revisit_bytes).groupBy("digest")
               .agg(F.max("id").alias("first"), F.count("*").alias("rows")).where("rows > 1"))
-    rows = rows.join(shared.drop("rows"), "digest", "left")
+    # Payloads that are alone stay where they are.
+    met, others = marked(rows, [F.col("digest")], shared.drop("rows"))
+    rows = met.unionByName(others, allowMissingColumns=True)
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
 
     def record_id(name: str):
