@@ -9,7 +9,6 @@ and shifted by the sizes of the ranges before it.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,33 +45,27 @@ def ordinal_positions(df: DataFrame, value_col: str, out_col: str = "idx",
     including it. With distinct values and no weight this is the 0-based position.
 
     Ties in ``value_col`` are broken by nothing, so give distinct values when the position of
-    each row matters. The number of ranges grows with the row count (about ``rows_per_range``
-    rows each, at least 64) unless given, so no range outgrows one task. The driver only sees
-    the quantile cut points and one total per range."""
-    # The input is read three times (count, cut points, numbering), so it is checkpointed once
-    # into the shared folder: later passes read the files and a lost executor does not
-    # recompute the upstream plan.
-    shared_dir(df.sparkSession)
-    df = df.checkpoint()
+    each row matters. Rows are range-partitioned once by value; the ranges grow with the row count
+    (about ``rows_per_range`` rows each, unless ``ranges`` is given), are numbered on their own
+    and shifted by the totals of the ranges before them. An empty table gives an empty result."""
+    spark = df.sparkSession
     if ranges is None:
-        ranges = min(100_000, max(64, df.count() // rows_per_range + 1))
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.select(F.col(value_col).cast("double").alias("_v")).approxQuantile("_v", probs, 0.001)
-    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_v", outputCol="_range",
-                            handleInvalid="keep")
+        ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     df.count() // rows_per_range + 1)
     weight = F.lit(1).cast("long") if weight_col is None else F.col(weight_col)
-    with_range = bucketizer.transform(
-        df.withColumn("_v", F.col(value_col).cast("double")).withColumn("_w", weight))
-    totals = with_range.groupBy("_range").agg(F.sum("_w").alias("_total"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_total").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # Range bounds are sampled, so the ranges are kept in the shared folder: totals and numbering
+    # then see the same ones, also after an executor was lost.
+    shared_dir(spark)
+    ranged = (df.withColumn("_w", weight).repartitionByRange(ranges, value_col)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    offsets = ranged.groupBy("_range").agg(F.sum("_w").alias("_total")).select(
+        "_range", F.coalesce(F.sum("_total").over(
+            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_offset"))
     # At most ``ranges`` rows: a proven bound, so broadcasting is safe at any input size.
-    joined = with_range.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
+    joined = ranged.join(F.broadcast(offsets), "_range")
     local = Window.partitionBy("_range").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else 0)
     running = F.coalesce(F.sum("_w").over(local), F.lit(0))
     return (joined.withColumn(out_col, (F.col("_offset") + running).cast("long"))
-            .drop("_v", "_w", "_range", "_offset"))
+            .drop("_w", "_range", "_offset"))

@@ -147,8 +147,12 @@ def measurement_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None =
                                             .alias("cluster"))
     out = out_dir or new_output_dir(spark, "measurement_kmeans")
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    write_report(spark, f"{out}/report", {"centres": centres,
-                                          "cost": float(model.summary.trainingCost)})
+    # The model's own cost was measured before its centres moved for the last time.
+    listed = F.array(*[F.array(*map(F.lit, c)) for c in centres])
+    squares = F.zip_with("features", listed[F.col("prediction")], lambda x, c: (x - c) * (x - c))
+    cost = model.transform(rows).agg(F.sum(F.aggregate(
+        squares, F.lit(0.0), lambda total, x: total + x))).first()[0]
+    write_report(spark, f"{out}/report", {"centres": centres, "cost": cost or 0.0})
     assigned.write.parquet(f"{out}/clusters")
     return spark.read.parquet(f"{out}/clusters")
 

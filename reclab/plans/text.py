@@ -163,10 +163,10 @@ def review_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     has no token. The learned word table is written beside the result."""
     docs = _reviews(spark, data_dir).select("review_id", space_tokens(F.col("text")).alias("tokens"))
     # Long reviews are kept whole as one sentence (no chunking at 1000 tokens), and training is
-    # spread over the session's default parallelism.
+    # spread over partitions of bounded size.
     model = Word2Vec(vectorSize=size, minCount=0, inputCol="tokens", outputCol="_v", seed=12345,
                      maxSentenceLength=1_000_000,
-                     numPartitions=max(1, spark.sparkContext.defaultParallelism)).fit(docs)
+                     numPartitions=docs.count() // 50_000 + 1).fit(docs)
     out = out_dir or new_output_dir(spark, "review_word_vectors")
     model.getVectors().select("word", vector_to_array("vector").alias("vector")).write.parquet(
         f"{out}/words")

@@ -7,7 +7,6 @@ Only a local-mode session without that setting gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,7 +75,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder below the shared folder for one job run."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark)}/outputs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern`` on its own file system, whichever that is."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file on its own file system."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(at) and system.getFileStatus(at).isFile()

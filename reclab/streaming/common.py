@@ -2,46 +2,41 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reclab.session import is_file, matching_paths
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet files anywhere below the folder ``path`` (each delivery may
-    land in its own sub-folder). A path naming a single local file is streamed through its
+    land in its own sub-folder). A path naming a single file is streamed through its
     folder with a file-name filter."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    plain = path[len("file:"):] if path.startswith("file:") else path
-    if plain.startswith("/") and os.path.isfile(plain):
-        return reader.option("pathGlobFilter", os.path.basename(plain)).parquet(
-            os.path.dirname(plain))
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions of a new stream's state: the session's shuffle width, but at most four per
-    core of the cluster, since every state partition is a store that each batch loads and
-    commits."""
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(width, 4 * spark.sparkContext.defaultParallelism))
-
-
-def run_until_caught_up(writer, checkpoint: str, spark: SparkSession) -> StreamingQuery:
+def run_until_caught_up(writer, checkpoint: str, spark: SparkSession,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` with ``checkpoint``, process everything available now, then stop. A
-    later call with the same checkpoint resumes, keeping the state partitioning it started
-    with. The stream copies the session when it starts, so the state width set here only
+    later call with the same checkpoint resumes.
+
+    A stream keeps the number of state partitions it starts with for its whole life. Choose
+    ``state_partitions`` for the state it will hold one day; without it the session's shuffle
+    width counts. The stream copies the session when it starts, so the width set here only
     applies to it."""
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions(spark)))
+    spark.conf.set(key, str(state_partitions or previous))
     try:
         query = (writer.option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
@@ -60,50 +55,35 @@ def append_until_caught_up(df: DataFrame, path: str, checkpoint: str) -> Streami
 
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The committed rows of a file sink (an empty table before its first batch)."""
-    if path.startswith("/") and not os.path.exists(path):
+    if not matching_paths(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    plain = path[len("file:"):] if path.startswith("file:") else path
-    if plain.startswith("/"):
-        return os.path.exists(plain)
-    try:
-        spark.read.format("text").load(path).limit(1).collect()
-        return True
-    except Exception as err:  # a missing path is the only expected failure
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+def _complete_attempts(spark: SparkSession, root: str, batch: str = "*") -> dict[str, str]:
+    """For each batch one attempt that was written completely, which Spark's own ``_SUCCESS``
+    file tells."""
+    found = matching_paths(spark, f"{root}/batch_id={batch}/attempt=*/_SUCCESS")
+    folders = sorted(path.rpartition("/")[0] for path in found)
+    return {folder.rpartition("/")[0]: folder for folder in folders}
 
 
 def committed_batch_writer(root: str):
-    """A ``foreachBatch`` function that commits each micro-batch's rows exactly once without
+    """A ``foreachBatch`` function that keeps each micro-batch's rows exactly once without
     overwriting or deleting anything.
 
-    Rows go to ``root/data/batch_id=<id>/attempt=<uuid>``; afterwards a marker naming that
-    attempt is written to ``root/commits/batch_id=<id>``. A batch replayed after a failure
-    finds its marker and is skipped, or, if the earlier attempt died before its marker, writes
-    a new attempt; readers take only attempts named by a marker."""
+    Each attempt at a batch writes a folder of its own. A batch that is replayed after a failure
+    is skipped if an earlier attempt was complete and written anew if it was not; readers take
+    one complete attempt of each batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = f"{root}/commits/batch_id={batch_id}"
-        if _exists(spark, marker):
-            return
-        attempt = uuid.uuid4().hex
-        batch.write.parquet(f"{root}/data/batch_id={batch_id}/attempt={attempt}")
-        spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.json(marker)
+        if not _complete_attempts(batch.sparkSession, root, str(batch_id)):
+            batch.write.parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     return handle
 
 
 def read_committed(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The rows of committed attempts written by ``committed_batch_writer``."""
-    if root.startswith("/") and not os.path.exists(f"{root}/commits"):
+    """The rows of all complete batches written by ``committed_batch_writer``."""
+    folders = list(_complete_attempts(spark, root).values())
+    if not folders:
         return spark.createDataFrame([], schema)
-    commits = spark.read.schema("attempt string, batch_id long").json(f"{root}/commits")
-    full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
-    data = spark.read.schema(full).parquet(f"{root}/data")
-    # One commit row per micro-batch: a small table next to the data it selects.
-    return data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").select(
-        *schema.fieldNames())
+    return spark.read.schema(schema).parquet(*folders)

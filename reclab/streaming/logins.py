@@ -51,16 +51,22 @@ def maintain_daily_logins(spark: SparkSession, source: str, out_dir: str,
     return rows.groupBy("user_id", "day").agg(F.count_distinct("login_id").alias("logins"))
 
 
-def streaming_login_ip_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's distinct login addresses, maintained by a stream over the login log."""
+def streaming_login_ip_lists(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Each user's distinct login addresses, maintained by a stream over the login log.
+
+    With the ``out_dir`` of an earlier call the stream resumes where that one stopped."""
     return maintain_ip_lists(spark, table_path(data_dir, "logins"),
-                             new_output_dir(spark, "streaming_login_ip_lists"))
+                             out_dir or new_output_dir(spark, "streaming_login_ip_lists"))
+
 
+def streaming_daily_logins(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Each user's logins per UTC day, maintained by a stream over the login log.
 
-def streaming_daily_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's logins per UTC day, maintained by a stream over the login log."""
+    With the ``out_dir`` of an earlier call the stream resumes where that one stopped."""
     return maintain_daily_logins(spark, table_path(data_dir, "logins"),
-                                 new_output_dir(spark, "streaming_daily_logins"))
+                                 out_dir or new_output_dir(spark, "streaming_daily_logins"))
 
 
 DAILY_LOGINS_SQL = """

@@ -48,11 +48,14 @@ def ingest_rating_lines(spark: SparkSession, source: str, base_ratings: DataFram
     return write_table(merged, f"{out_dir}/ratings/{version}")
 
 
-def streaming_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered rating lines streamed, validated and upserted into the ratings table."""
+def streaming_rating_ingest(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Delivered rating lines streamed, validated and upserted into the ratings table.
+
+    With the ``out_dir`` of an earlier call the stream resumes where that one stopped."""
     return ingest_rating_lines(spark, table_path(data_dir, "rating_lines"),
                                tables.ratings(spark, data_dir),
-                               new_output_dir(spark, "streaming_rating_ingest"))
+                               out_dir or new_output_dir(spark, "streaming_rating_ingest"))
 
 
 def count_cooccurrence(spark: SparkSession, source: str, out_dir: str,
@@ -61,8 +64,8 @@ def count_cooccurrence(spark: SparkSession, source: str, out_dir: str,
     both directions) up to date.
 
     The stream deduplicates ``(user, item)`` and joins it with itself on the user, a
-    stream-stream join that emits each pair of a user's items once, when its later item
-    arrives. Each micro-batch's pairs are counted per ``(item_a, item_b)`` before they are
+    stream-stream join that emits each pair of a user's items once, smaller id first, when its
+    later item arrives; reading adds the other direction. Each micro-batch's pairs are counted per ``(item_a, item_b)`` before they are
     written, so the output grows with the distinct pairs a batch touches rather than with
     users times pairs, and each batch is committed exactly once; the counts are the sums over
     committed batches. Work per batch grows with the new items times their users' baskets."""
@@ -70,7 +73,7 @@ def count_cooccurrence(spark: SparkSession, source: str, out_dir: str,
     held = stream.select(rt.USER, rt.ITEM).dropDuplicates([rt.USER, rt.ITEM])
     a = held.select(F.col(rt.USER).alias("_ua"), F.col(rt.ITEM).alias("item_a"))
     b = held.select(F.col(rt.USER).alias("_ub"), F.col(rt.ITEM).alias("item_b"))
-    pairs = a.join(b, (F.col("_ua") == F.col("_ub")) & (F.col("item_a") != F.col("item_b")))
+    pairs = a.join(b, (F.col("_ua") == F.col("_ub")) & (F.col("item_a") < F.col("item_b")))
     commit = committed_batch_writer(f"{out_dir}/increments")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -79,14 +82,20 @@ def count_cooccurrence(spark: SparkSession, source: str, out_dir: str,
 
     run_until_caught_up(pairs.select("item_a", "item_b").writeStream.foreachBatch(handle),
                         f"{out_dir}/checkpoint", spark)
-    return (read_committed(spark, f"{out_dir}/increments", COUNT_SCHEMA)
-            .groupBy("item_a", "item_b").agg(F.sum("users").alias("users")))
+    counts = (read_committed(spark, f"{out_dir}/increments", COUNT_SCHEMA)
+              .groupBy("item_a", "item_b").agg(F.sum("users").alias("users")))
+    both = F.array(F.struct("item_a", "item_b"), F.struct(F.col("item_b").alias("item_a"),
+                                                          F.col("item_a").alias("item_b")))
+    return counts.select(F.explode(both).alias("pair"), "users").select("pair.*", "users")
+
 
+def streaming_item_cooccurrence(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Item co-occurrence counts kept up to date by a stream over the ratings table.
 
-def streaming_item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item co-occurrence counts kept up to date by a stream over the ratings table."""
+    With the ``out_dir`` of an earlier call the stream resumes where that one stopped."""
     return count_cooccurrence(spark, table_path(data_dir, "ratings"),
-                              new_output_dir(spark, "streaming_item_cooccurrence"))
+                              out_dir or new_output_dir(spark, "streaming_item_cooccurrence"))
 
 
 ALL_USERS_COOCCURRENCE_SQL = """

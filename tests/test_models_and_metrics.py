@@ -148,3 +148,50 @@ def test_review_vectors_are_means_of_word_vectors(spark, data_root, scratch):
         tokens = [t for t in reviews.loc[rid, "text"].split(" ") if t]
         expected = np.mean([words[t] for t in tokens], axis=0) if tokens else np.zeros(3)
         assert len(vector) == 3 and np.allclose(vector, expected, atol=1e-6)
+
+
+def test_positions_of_no_rows_one_value_and_many_ranges(spark):
+    none = spark.createDataFrame([], "id long")
+    assert ordinal_positions(none, "id", "idx").count() == 0
+    same = spark.createDataFrame([(7,)], "id long")
+    assert ordinal_positions(same, "id", "idx").first()["idx"] == 0
+    ids = spark.range(0, 30000, 3).repartition(7)
+    many = ordinal_positions(ids, "id", "idx", rows_per_range=100).collect()
+    assert all(r["idx"] * 3 == r["id"] for r in many) and len(many) == 10000
+
+
+def test_kmeans_reports_the_cost_of_its_centres(spark, data_root, scratch):
+    import json
+
+    data_dir = f"{data_root}/sf0.001"
+    clusters = measurements.measurement_kmeans(spark, data_dir, f"{scratch}/k", iterations=2)
+    report = json.loads("".join(r.value for r in spark.read.text(f"{scratch}/k/report").collect()))
+    features = {r["sample_id"]: r["features"] for r in spark.read.parquet(
+        f"{data_dir}/measurements.parquet").collect()}
+    cost = sum(sum((x - c) ** 2 for x, c in zip(features[r["sample_id"]],
+                                                report["centres"][r["cluster"]]))
+               for r in clusters.collect())
+    assert abs(cost - report["cost"]) < 1e-6 * cost
+
+
+def test_recommender_with_a_large_unrated_id_and_its_report(spark, data_root, scratch):
+    import json
+    import os
+
+    from reclab.plans import als
+
+    source = f"{data_root}/sf0.001"
+    for name in ("ratings", "newcomer_ratings"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    movies = spark.read.parquet(f"{source}/movies.parquet")
+    movies.unionByName(spark.createDataFrame([(1 << 40, "Unrated (2020)", None)], movies.schema)
+                       ).write.parquet(f"{scratch}/movies.parquet")
+    top = als.als_recommend_all_users(spark, scratch)
+    assert top.count() > 0 and top.where(f"item_id = {1 << 40}").count() == 0
+    found = als.als_movie_recommender(spark, scratch, os.path.join(scratch, "out"))
+    assert found.count() > 0
+    report = json.loads("".join(r.value for r in spark.read.text(f"{scratch}/out/report").collect()))
+    parts = {r["split"]: r["count"] for r in als._split(spark, scratch).groupBy("split").count().collect()}
+    newcomers = als._newcomers(spark, scratch).count()
+    assert report["train"] == parts["train"] + newcomers
+    assert (report["validation"], report["test"]) == (parts["validation"], parts["test"])

@@ -6,12 +6,16 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reclab.operators.ratings import current_ratings
 from reclab.plans.logins import ip_lists
 from reclab.sources.rating_lines import parse_rating_lines
-from reclab.streaming.logins import maintain_daily_logins, maintain_ip_lists
-from reclab.streaming.ratings import count_cooccurrence, ingest_rating_lines
+from reclab.streaming.common import committed_batch_writer, read_committed, read_sink
+from reclab.streaming.logins import (maintain_daily_logins, maintain_ip_lists,
+                                     streaming_daily_logins, streaming_login_ip_lists)
+from reclab.streaming.ratings import (count_cooccurrence, ingest_rating_lines,
+                                      streaming_item_cooccurrence, streaming_rating_ingest)
 from reclab.operators.similarity import item_cooccurrence
 
 
@@ -77,16 +81,35 @@ def test_login_streams_equal_batch(spark, scratch):
                    ("u3", datetime.date(2024, 3, 6)): 1}
 
 
-def test_committed_batches_are_applied_once(spark, scratch):
-    from pyspark.sql.types import LongType, StructType
-    from reclab.streaming.common import committed_batch_writer, read_committed
-    schema = StructType().add("x", LongType())
-    root = os.path.join(scratch, "sink")
+def test_a_batch_that_broke_off_is_written_again(spark, scratch):
+    schema = StructType().add("x", "long")
+    root = os.path.join(scratch, "batches")
+    assert read_committed(spark, root, schema).count() == 0
     write = committed_batch_writer(root)
     write(spark.createDataFrame([(1,), (2,)], schema), 0)
-    write(spark.createDataFrame([(1,), (2,)], schema), 0)  # replay of a committed batch
-    # An attempt that died before its commit marker: its rows must stay invisible.
-    spark.createDataFrame([(99,)], schema).write.parquet(
-        os.path.join(root, "data", "batch_id=1", "attempt=dead"))
-    write(spark.createDataFrame([(3,)], schema), 1)
-    assert sorted(r.x for r in read_committed(spark, root, schema).collect()) == [1, 2, 3]
+    write(spark.createDataFrame([(1,), (2,)], schema), 0)  # replayed after it was complete
+    # An attempt at the next batch that stopped before its end: files, but no success mark.
+    broken = os.path.join(root, "batch_id=1", "attempt=00")
+    spark.createDataFrame([(3,)], schema).coalesce(1).write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert sorted(r.x for r in read_committed(spark, root, schema).collect()) == [1, 2]
+    write(spark.createDataFrame([(3,), (4,)], schema), 1)
+    assert sorted(r.x for r in read_committed(spark, root, schema).collect()) == [1, 2, 3, 4]
+
+
+def test_sinks_are_found_on_other_file_systems(spark, scratch):
+    spark.range(5).write.parquet(os.path.join(scratch, "rows"))
+    # A mount table makes the folder reachable by a scheme that only Spark resolves.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.streams.link./out", f"file://{scratch}")
+    schema = StructType().add("id", "long")
+    assert read_sink(spark, "viewfs://streams/out/rows", schema).count() == 5
+    assert read_sink(spark, "viewfs://streams/out/nothing", schema).count() == 0
+
+
+@pytest.mark.parametrize("job", [streaming_rating_ingest, streaming_item_cooccurrence,
+                                 streaming_login_ip_lists, streaming_daily_logins])
+def test_table_streams_resume_in_their_folder(spark, data_root, scratch, job):
+    data_dir, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "out")
+    first = sorted(job(spark, data_dir, out).collect())
+    assert first and sorted(job(spark, data_dir, out).collect()) == first
