@@ -99,6 +99,7 @@ class PieceCodec:
         # What each id reads as: null for single bytes, nothing for marks such as the end of text.
         self.plain = [None if k == BYTE else "" if k == CONTROL else p.replace(SPACE, " ")
                       for p, k in zip(self.pieces, self.kinds)]
+        self.packed = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         # Where no piece continues from other text into a space, words can be encoded alone.
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
@@ -212,14 +213,14 @@ class PieceCodec:
             end -= len(last[end])
         return path[::-1]
 
+    def _byte_ids(self, character: str) -> bytes:
+        return np.array([self.bytes[b] for b in character.encode()], np.int32).tobytes()
+
     def _word_ids(self, word: str) -> bytes:
         """Token ids of a word as packed 32-bit numbers, remembered if the word is short."""
-        ids: list[int] = []
-        short = len(word) <= KNOWN_CHARS
-        for piece in self.split_short(word) if short else self.split(word):
-            found = self.ids.get(piece)
-            ids += [found] if found is not None else [self.bytes[b] for b in piece.encode()]
-        packed = np.array(ids, np.int32).tobytes()
+        short, known = len(word) <= KNOWN_CHARS, self.packed
+        packed = b"".join([known.get(piece) or self._byte_ids(piece) for piece in (
+            self.split_short(word) if short else self.split(word))])
         if short:
             if len(self._known) >= KNOWN_WORDS:
                 self._known.clear()
