@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reclab.functions.udfs import register_list_size
 from reclab.sources import tables
 
 
@@ -45,6 +46,17 @@ def login_ip_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return ip_lists(logins(spark, data_dir))
 
 
+def shared_login_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login addresses used by more than one account, with the accounts as one comma-joined list
+    and their number, counted in SQL by the registered function ``list_size``."""
+    name = register_list_size(spark)
+    used = (logins(spark, data_dir).where(F.col("login_ip").isNotNull())
+            .groupBy("login_ip").agg(F.array_sort(F.collect_set(normalised_user(F.col("user_id"))))
+                                     .alias("users"))
+            .where(F.size("users") > 1).withColumn("users", F.array_join("users", ",")))
+    return spark.sql(f"SELECT login_ip, users, {name}(users) AS n_users FROM {{used}}", used=used)
+
+
 LOGIN_DATE_SHIFT_SQL = """
 SELECT login_id, strftime(CAST(min(ts) AT TIME ZONE 'UTC' AS DATE) - INTERVAL 2 DAY, '%Y/%m/%d')
        AS shifted
@@ -56,3 +68,8 @@ SELECT lower(trim(user_id)) AS user_id,
                 FILTER (WHERE login_ip IS NOT NULL)), ','), '') AS ip_list,
        CAST(count(DISTINCT login_ip) AS INTEGER) AS n_ips
 FROM logins GROUP BY 1"""
+
+SHARED_LOGIN_ADDRESSES_SQL = """
+SELECT login_ip, array_to_string(list_sort(list(DISTINCT lower(trim(user_id)))), ',') AS users,
+       CAST(count(DISTINCT lower(trim(user_id))) AS INTEGER) AS n_users
+FROM logins WHERE login_ip IS NOT NULL GROUP BY login_ip HAVING n_users > 1"""

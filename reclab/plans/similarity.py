@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reclab.operators import ratings as rt
 from reclab.operators.approximate import minhash_neighbors, sampled_cosine
 from reclab.operators import similarity as sm
+from reclab.operators.graph import grouped_nodes
 from reclab.operators.ranking import top_k_per_key
 from reclab.session import new_output_dir
 from reclab.sources import tables
@@ -123,6 +124,15 @@ def newcomer_user_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.user_cosine(probes, current)
 
 
+def similar_item_groups(spark: SparkSession, data_dir: str, threshold: float = 0.4) -> DataFrame:
+    """Items of the delivered similarity list in groups, joined wherever a chain of similarities
+    of ``threshold`` or more connects them. A group is named by its smallest item."""
+    stored = tables.read_table(spark, data_dir, "stored_similarity", "item_id", "neighbor_id", "sim")
+    items = stored.select(F.explode(F.array("item_id", "neighbor_id")).alias("node")).distinct()
+    links = stored.where(F.col("sim") >= threshold).toDF("a", "b", "sim")
+    return grouped_nodes(items, links).toDF("item_id", "group_id", "group_size")
+
+
 def minhash_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each item's ten best neighbours by min-hash estimated Jaccard of rating audiences."""
     return minhash_neighbors(tables.ratings(spark, data_dir).select(rt.USER, rt.ITEM), k=k)
@@ -137,6 +147,16 @@ def sampled_item_cosine(spark: SparkSession, data_dir: str, threshold: float = 0
 
 # --- SQL statements of the same results, for checking with any SQL engine -----------------
 
+SIMILAR_ITEM_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+    SELECT item_id AS a, neighbor_id AS b FROM stored_similarity WHERE sim >= 0.4
+    UNION SELECT neighbor_id, item_id FROM stored_similarity WHERE sim >= 0.4),
+  reached AS (
+    SELECT item_id, item_id AS other FROM stored_similarity
+    UNION SELECT neighbor_id, neighbor_id FROM stored_similarity
+    UNION SELECT reached.item_id, links.b FROM reached JOIN links ON links.a = reached.other)
+SELECT item_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY item_id"""
+
 _ACTIVE_BASKETS = """
   b AS (SELECT DISTINCT user_id, item_id FROM ratings),
   kb AS (SELECT * FROM b WHERE user_id IN
