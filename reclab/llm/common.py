@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: checkpoints, running totals, slices of Arrow batches."""
+"""Helpers shared by the corpus operators: written tables, running totals, slices of Arrow batches."""
 
 from __future__ import annotations
 
@@ -16,13 +16,6 @@ from reclab.session import shared_dir
 ROWS_PER_RANGE = 4_000
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df``, computed once and kept in the shared checkpoint folder, where every executor
-    finds it again after another one was lost."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def new_shared_folder(spark: SparkSession, name: str) -> str:
     """The path of a new folder below the shared checkpoint folder, with its scheme."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
@@ -110,37 +103,6 @@ def marked(rows: DataFrame, on: list[Column], marks: DataFrame,
             told.where("NOT _held").drop("_held"))
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of a graph by connected component: (node, label), the smallest node.
-
-    ``edges`` has the columns a and b. Each round ties every node's larger neighbours to its
-    smallest one, then does the same with its smaller neighbours, until each component is a star;
-    a graph of n nodes takes about log n rounds. Nodes without edges to others are left out.
-    """
-    def stars(e: DataFrame) -> DataFrame:
-        both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-            e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m"))
-        large = both.where("v > u").join(least, "u").select(
-            F.col("v").alias("a"), F.least("u", "m").alias("b"))
-        root = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(root, "a").where("b <> m").select(F.col("b").alias("a"),
-                                                             F.col("m").alias("b"))
-        return small.unionByName(root.withColumnRenamed("m", "b")).distinct()
-
-    def state(e: DataFrame) -> tuple:
-        return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    now = checkpointed(edges.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    was, seen = None, state(now)
-    while was != seen:
-        now, was = checkpointed(stars(now)), seen
-        seen = state(now)
-    roots = now.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
-    return now.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots)
-
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df``, written once as a Parquet table in the shared folder and read back: smaller than
     a checkpoint for wide tables. The table stays until the shared folder is cleared."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.llm.common import checkpointed, in_shared_slot, marked, shared_slots, slot_of
+from reclab.llm.common import in_shared_slot, marked, shared_slots, slot_of
+from reclab.session import checkpointed
 from reclab.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reclab.llm.common import checkpointed, running_total, uniform
+from reclab.llm.common import running_total, uniform
+from reclab.session import checkpointed
 from reclab.sources.tables import read_table
 
 #: Most sources whose limits are broadcast; with more, they are joined by a shuffle.

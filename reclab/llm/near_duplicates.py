@@ -13,7 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.llm.common import checkpointed, components, marked, text_slices
+from reclab.llm.common import marked, text_slices
+from reclab.operators.graph import components
+from reclab.session import checkpointed
 from reclab.sources.tables import read_table
 
 #: MinHash values in a signature, and those in one band. Texts with similarity 0.8 agree in no

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reclab.llm.common import checkpointed, running_total, uniform
+from reclab.llm.common import running_total, uniform
+from reclab.session import checkpointed
 from reclab.sources.tables import read_table
 
 #: Rows that a block of the first permutation holds on average.
