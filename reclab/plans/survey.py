@@ -80,8 +80,9 @@ def survey_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     long = _survey(spark, data_dir).select(*INDEXED).unpivot(
         [], INDEXED, "feature", "value").where(F.col("value").isNotNull())
     values = long.distinct()
-    sized = values.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("feature")))
-    ranked = sized.where(F.col("_k") <= MAX_CATEGORIES).withColumn(
+    # Counted first, so that no task sorts the values of a continuous feature.
+    few = values.groupBy("feature").count().where(F.col("count") <= MAX_CATEGORIES)
+    ranked = values.join(F.broadcast(few), "feature", "left_semi").withColumn(
         "code", F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1)
     return ranked.select("feature", "value", F.col("code").cast("int"))
 
