@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -18,11 +20,19 @@ from reclab.sources.tables import read_table
 
 SPACE = "▁"  # how pieces write a space
 NORMAL, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 3, 4, 5, 6
-#: Words whose ids a task remembers, and the longest word it remembers.
-KNOWN_WORDS, KNOWN_CHARS = 500_000, 40
-#: Pairs of neighbouring parts that a task remembers, and what it knows of each.
+#: Words after which a worker starts a new store of known ids, keeping the store before, and the
+#: longest word it remembers.
+KNOWN_WORDS, KNOWN_CHARS = 400_000, 40
+#: Pairs of neighbouring parts that a worker remembers, and what it knows of each.
 KNOWN_PAIRS = 2_000_000
 FITS, LONGER = 1, 2
+#: Characters by which a worker looks up how long the pieces are that begin with them.
+STEM = 4
+#: Ways to cut a text into words, finest first: letters from other characters, or only at spaces.
+#: A cut depends on nothing but the two characters around it, so words can be encoded alone if no
+#: piece of the model would be cut itself. Superscript digits go with the other characters.
+WORDS = (rf"{SPACE}*[^\W\d_¹²³]+|{SPACE}*(?:[^\w{SPACE}]+|[\d_¹²³]+)+|{SPACE}+",
+         rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s:.+)")
 
 
 @dataclass
@@ -101,12 +111,15 @@ class PieceCodec:
                       for p, k in zip(self.pieces, self.kinds)]
         self.packed = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        # Where no piece continues from other text into a space, words can be encoded alone.
-        apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
+        self.words = next(words for words in map(re.compile, WORDS)
+                          if all(words.match(p).end() == len(p) for p in self.ids))
+        self.reach: dict[str, int] = {}  # the longest piece for each stem
+        for p in self.ids:
+            self.reach[p[:STEM]] = max(len(p), self.reach.get(p[:STEM], 0))
         self._after: dict[str, dict[str, int]] = {}
         self._n_pairs = 0
         self._known: dict[str, bytes] = {}
+        self._known_before: dict[str, bytes] = {}
 
     def stays(self, left: str, right: str) -> bool:
         """Do two neighbouring pieces stay apart and whole? ``left`` is empty at the start.
@@ -180,9 +193,9 @@ class PieceCodec:
         end is the best one. Longer pieces are followed first, and a path that gets stuck is taken
         back by one piece.
         """
-        ids, known, size, longest = self.ids, self._after, len(word), self.longest
+        ids, known, size, reach = self.ids, self._after, len(word), self.reach.get
         path, ends = [""], [0]
-        start, end = 0, min(size, longest)
+        start, end = 0, min(size, reach(word[:STEM], STEM - 1))
         while start < size:
             left = path[-1]
             after = known.get(left) or {}
@@ -198,7 +211,7 @@ class PieceCodec:
             if end > start:
                 path.append(part)
                 ends.append(end)
-                start, end = end, min(size, end + longest)
+                start, end = end, min(size, end + reach(word[end:end + STEM], STEM - 1))
             else:
                 path.pop()
                 end = ends.pop() - 1
@@ -218,12 +231,12 @@ class PieceCodec:
 
     def _word_ids(self, word: str) -> bytes:
         """Token ids of a word as packed 32-bit numbers, remembered if the word is short."""
-        short, known = len(word) <= KNOWN_CHARS, self.packed
-        packed = b"".join([known.get(piece) or self._byte_ids(piece) for piece in (
-            self.split_short(word) if short else self.split(word))])
+        packed, known = self._known_before.get(word), self.packed
+        short = len(word) <= KNOWN_CHARS
+        if packed is None:
+            packed = b"".join([known.get(piece) or self._byte_ids(piece) for piece in (
+                self.split_short(word) if short else self.split(word))])
         if short:
-            if len(self._known) >= KNOWN_WORDS:
-                self._known.clear()
             self._known[word] = packed
         return packed
 
@@ -231,6 +244,8 @@ class PieceCodec:
         """Token ids of a text; none for null or empty texts. No begin or end token is added."""
         if not text:
             return np.empty(0, np.int32)
+        if len(self._known) >= KNOWN_WORDS:
+            self._known_before, self._known = self._known, {}
         get, new = self._known.get, self._word_ids
         words = self.words.findall(self.prefix + text.replace(" ", SPACE))
         return np.frombuffer(b"".join([get(w) or new(w) for w in words]), np.int32)
@@ -247,6 +262,17 @@ class PieceCodec:
         return text[len(self.prefix):]
 
 
+_codecs: dict[str, PieceCodec] = {}
+
+
+def job_codec(job: str, tables: Broadcast) -> PieceCodec:
+    """The codec of this worker process for one job, whose tasks share the words they have met."""
+    if job not in _codecs:
+        _codecs.clear()
+        _codecs[job] = PieceCodec(PieceTables(**tables.value))
+    return _codecs[job]
+
+
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text",
                   ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text, as the model's own library gives them.
@@ -254,10 +280,11 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text",
     Null and empty texts have no ids. Other columns and repeated rows stay as they are; a column
     that already bears the name of the ids is replaced.
     """
+    job = uuid.uuid4().hex
     tables = docs.sparkSession.sparkContext.broadcast(vars(read_model(model_file)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(PieceTables(**tables.value))
+        codec = job_codec(job, tables)
         for batch in text_slices(batches, text_col, 4 << 20):
             found = [codec.encode(text) for text in batch.column(text_col).to_pylist()]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
