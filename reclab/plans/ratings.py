@@ -226,18 +226,22 @@ def load_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(valid, f"{out}/valid")
 
 
-def merge_rating_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                         ) -> DataFrame:
+def merge_rating_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         base_dir: str | None = None) -> DataFrame:
     """Upsert the valid delivered lines into the ratings table: each user and item keeps its
-    current rating over old rows and new lines together. The merged table is written as a new
-    version beside the quarantine of invalid lines."""
+    current rating over old rows and new lines together.
+
+    The new folder ``out_dir`` gets the merged table under the name that readers of a data folder
+    look for, beside the quarantine of invalid lines. Pass it as ``base_dir`` to start the next
+    merge from it; without one, the ratings of ``data_dir`` are the old rows. The delivered data
+    is never changed."""
     lines = tables.read_table(spark, data_dir, "rating_lines", "file_name", "line_no", "value")
     valid, bad = parse_rating_lines(lines)
     out = out_dir or new_output_dir(spark, "merge_rating_updates")
     bad.write.parquet(f"{out}/quarantine")
-    merged = rt.current_ratings(tables.ratings(spark, data_dir).unionByName(
+    merged = rt.current_ratings(tables.ratings(spark, base_dir or data_dir).unionByName(
         valid.select(rt.USER, rt.ITEM, rt.RATING, rt.TS)))
-    return write_table(merged, f"{out}/ratings")
+    return write_table(merged, tables.table_path(out, "ratings"))
 
 
 # --- SQL statements of the same results ---------------------------------------------------

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reclab.functions.text import line_words, lower_tokens, text_lines, whitespace_runs_tokens
-from reclab.plans import text
+from reclab.plans import ratings, text
 from reclab.sources.rating_lines import counts_per_file, parse_rating_lines
 
 
@@ -107,3 +107,26 @@ def test_title_predicate_forms_agree(spark, data_root):
     assert via_sql == via_builtin == via_udf == job
     short = spark.createDataFrame([("ab",), ("a b",), ("é",)], "title string")
     assert [r.title for r in short.where(longer_than(F.col("title"), 2)).collect()] == ["a b"]
+
+
+def test_merged_ratings_are_the_base_of_the_next_merge(spark, scratch):
+    # Made-up ratings and delivered lines, one of them invalid.
+    old = [(1, 10, 3.0, 100), (1, 10, 4.0, 200), (2, 10, 5.0, 300), (3, 11, None, 50)]
+    spark.createDataFrame(old, "user_id long, item_id long, rating double, ts long").write.parquet(
+        f"{scratch}/data/ratings.parquet")
+
+    def deliver(folder, lines):
+        spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)],
+                              "file_name string, line_no long, value string").write.parquet(
+            f"{scratch}/{folder}/rating_lines.parquet")
+
+    start = 1735689600  # within the time span of deliveries
+    deliver("data", [f"1::10::2::{start}", f"4::12::5::{start}", "broken"])
+    deliver("next", [f"1::10::1::{start + 5}"])
+    first = ratings.merge_rating_updates(spark, f"{scratch}/data", f"{scratch}/v1")
+    expected = [(1, 10, 2.0, start), (2, 10, 5.0, 300), (4, 12, 5.0, start)]
+    assert sorted(map(tuple, first.collect())) == expected
+    again = ratings.merge_rating_updates(spark, f"{scratch}/data", f"{scratch}/v2", f"{scratch}/v1")
+    assert sorted(map(tuple, again.collect())) == expected
+    third = ratings.merge_rating_updates(spark, f"{scratch}/next", f"{scratch}/v3", f"{scratch}/v2")
+    assert sorted(map(tuple, third.collect())) == [(1, 10, 1.0, start + 5), *expected[1:]]
