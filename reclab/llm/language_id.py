@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -114,7 +115,10 @@ def train_network(words: list[bytes], labels: np.ndarray, n_labels: int, units:
 
 @dataclass
 class LanguageModel:
-    """A trained network and the languages its outputs stand for; without any, it knows none."""
+    """A trained network and the languages its outputs stand for; without any, it knows none.
+
+    The network's last output, after those of the languages, stands for none of them.
+    """
 
     languages: list[str]
     network: dict | None
@@ -130,7 +134,7 @@ class LanguageModel:
         nth = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
         begin = starts[word] + nth * SEQUENCE_BYTES
         length = np.minimum(SEQUENCE_BYTES, sizes[word] - nth * SEQUENCE_BYTES)
-        sums = np.zeros((len(sizes), len(self.languages)), np.float32)
+        sums = np.zeros((len(sizes), len(self.languages) + 1), np.float32)
         for n in np.unique(length):
             same = np.flatnonzero(length == n)
             for some in np.array_split(same, -(-len(same) * n // 200_000)):
@@ -139,19 +143,39 @@ class LanguageModel:
         return sums, sizes
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Most probable language of each text, as an index, and its mean probability."""
+        """Most probable language of each text, as an index, and its mean probability. The index
+        after the last language means none of them."""
         parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         doc = pc.list_parent_indices(parts).to_numpy()
         seen = parts.flatten().dictionary_encode()
         sums, sizes = self.word_sums(seen.dictionary)
         word = seen.indices.to_numpy()
         pooled = np.stack([np.bincount(doc, sums[word, k], len(texts))
-                           for k in range(len(self.languages))], axis=1)
+                           for k in range(len(self.languages) + 1)], axis=1)
         total = np.bincount(doc, sizes[word], len(texts))
         pooled /= np.maximum(total, 1)[:, None]
         return pooled.argmax(axis=1), np.clip(pooled.max(axis=1), 0, 1)
 
 
+def foreign_words(words: list[bytes], n: int, seed: int = 0) -> list[bytes]:
+    """``n`` random words in scripts that ``words`` do not use, as examples of no known language.
+
+    Scripts are told apart by the first byte of their letters. One that fewer than one word in a
+    thousand holds counts as not used, so that single quotations do not make it known. Latin
+    letters are never drawn: unusual words of a known language would look like them.
+    """
+    held = Counter(byte for word in words for byte in set(word))
+    scripts: dict[int, list[str]] = {}
+    for letter in filter(str.isalpha, map(chr, range(0x370, 0xD800))):
+        scripts.setdefault(letter.encode()[0], []).append(letter)
+    unused = [letters for byte, letters in scripts.items() if held[byte] * 1000 < len(words)]
+    if not unused:
+        return []
+    rng = np.random.default_rng(seed)
+    return ["".join(rng.choice(unused[rng.integers(len(unused))], rng.integers(1, 5))).encode()
+            for _ in range(n)]
+
+
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          docs_per_language: int = 400, words_per_doc: int = 50,
                          **settings) -> LanguageModel:
@@ -159,7 +183,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
 
     About ``docs_per_language`` documents of each language are drawn by a hash, and at most
     ``words_per_doc`` words of each, evenly spaced over the whole text. Rows without a label or
-    text are left out. Without any labelled row the model knows no language.
+    text are left out. Without any labelled row the model knows no language. Random words in
+    other scripts teach the network what is in none of the languages.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -180,8 +205,11 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     found = sorted((bytes(r["word"]), r["lang"]) for r in sample.collect())
     if not found:
         return LanguageModel([], None)
-    labels = np.array([languages.index(lang) for _, lang in found])
-    return LanguageModel(languages, train_network([w for w, _ in found], labels, len(languages),
+    words = [word for word, _ in found]
+    foreign = foreign_words(words, -(-len(words) // len(languages)))
+    labels = np.array([languages.index(lang) for _, lang in found]
+                      + [len(languages)] * len(foreign))
+    return LanguageModel(languages, train_network(words + foreign, labels, len(languages) + 1,
                                                   **settings))
 
 
@@ -190,9 +218,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """Add the predicted language and its score to ``docs``, from every byte of each text.
 
     The network labels every position of every word; a document's probabilities are their means.
-    Words that repeat within a batch are labelled once. Null texts and texts without a letter
-    are ``und`` with score 0, and so is everything if the model knows no language. Other columns
-    stay as they are, but columns that already bear the added names are replaced.
+    Words that repeat within a batch are labelled once. Texts that are most probably in none of
+    the model's languages are ``und``. Null texts and texts without a letter are ``und`` with
+    score 0, and so is everything if the model knows no language. Other columns stay as they are,
+    but columns that already bear the added names are replaced.
     """
     spark = docs.sparkSession
     rest = docs.drop(lang_col, score_col)
@@ -217,7 +246,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that have no language: null texts and texts without a letter."""
+    """``docs`` without null texts, texts without a letter and texts that the model finds to be in
+    none of its languages. A model that knows no language rejects no text with a letter."""
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     found = identify_languages(docs, model, text_col, "_language", "_score")
     return found.where(F.col("_language") != UNKNOWN).drop("_language", "_score")
 

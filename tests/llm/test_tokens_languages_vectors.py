@@ -72,10 +72,15 @@ def test_languages_of_held_out_texts(spark):
     assert all(found[r[0]]["lang_pred"] == r[3] for r in rows[80:])
     assert all(found[r[0]]["lang_pred"] == "und" and found[r[0]]["score"] == 0 for r in odd)
     assert all(0 <= r["score"] <= 1 for r in found.values())
-    kept = language_id.keep_identified(frame(spark, rows[80:] + odd), model)
-    assert kept.columns == frame(spark).columns and kept.count() == 40
+    foreign = [(910, "Привет, как дела сегодня", None, None, 0, ""),
+               (911, "これは日本語の文章です", None, None, 0, "")]
+    kept = language_id.keep_identified(frame(spark, rows[80:] + odd + foreign), model)
+    assert kept.columns == frame(spark).columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [r[0] for r in rows[80:]]
     nothing = language_id.train_language_model(frame(spark))  # no labels at all
     assert {r["lang_pred"] for r in language_id.identify_languages(frame(spark), nothing).collect()} == {"und"}
+    kept = language_id.keep_identified(frame(spark), nothing).collect()
+    assert len(kept) == sum(any(c.isalpha() for c in r[1] or "") for r in documents())
 
 
 def test_neighbours_against_brute_force(spark):
