@@ -14,7 +14,7 @@ from reclab.session import checkpointed
 from reclab.sources.tables import read_table
 
 #: Rows that a block of the first permutation holds on average.
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 4_000
 
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
@@ -56,48 +56,52 @@ def communication_matrix(blocks: list[int], shards: list[int], seed: int) -> lis
     return matrix
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id",
-                        text_col: str = "text", seed: int = 0) -> DataFrame:
+def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     """Deal all rows into ``shards`` in uniformly random order; their sizes differ by one at most.
 
-    Rows fall into blocks by a hash. Only the blocks' row counts reach the driver, which draws the
-    matrix of rows to send from each block to each shard. Each block is permuted and cut by its
-    line of the matrix; after the exchange each shard is permuted again. Returns the id, ``size``
-    (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and ``slot``, the place in the shard from 0.
+    Rows fall into blocks by a hash of their columns. Only the blocks' row counts reach the
+    driver, which draws the matrix of rows to send from each block to each shard. Each block is
+    permuted and cut by its line of the matrix; after the exchange each shard is permuted again.
+    Returns all columns of ``docs`` with ``shard`` and ``slot``, the place in the shard from 0;
+    columns that already bear these names are replaced.
 
-    Null texts count as empty. Repeated rows are dealt separately. An empty table gives an empty
-    result.
+    ``docs`` is computed more than once and must give the same rows each time. Repeated rows are
+    dealt separately. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = checkpointed(docs.select(
-        F.col(id_col).alias("id"), (F.octet_length(data) + 1).cast("long").alias("size"),
-        F.crc32(data).alias("text_crc32"), F.xxhash64(F.lit(seed), id_col, text_col).alias("key")))
-    n_blocks = max(1, -(-rows.count() // ROWS_PER_BLOCK))
-    rows = rows.withColumn("block", F.pmod("key", F.lit(n_blocks)))
-    counts = {r["block"]: r["count"] for r in rows.groupBy("block").count().toLocalIterator()}
+    docs = docs.drop("shard", "slot")
+    # Spark hashes no maps and variants.
+    hashed = [F.col(f"`{name}`") for name, kind in docs.dtypes
+              if "map<" not in kind and "variant" not in kind]
+    rows = docs.withColumn("_key", F.xxhash64(F.lit(seed), *hashed))
+    keys = checkpointed(rows.select("_key"))
+    n_blocks = max(1, -(-keys.count() // ROWS_PER_BLOCK))
+    block = F.pmod("_key", F.lit(n_blocks)).alias("_block")
+    counts = {r["_block"]: r["count"] for r in keys.groupBy(block).count().toLocalIterator()}
     blocks = [counts.get(b, 0) for b in range(n_blocks)]
     total = sum(blocks)
     sizes = [total // shards + (s < total % shards) for s in range(shards)]
     ends = np.cumsum(communication_matrix(blocks, sizes, seed), axis=1).tolist()
     matrix = spark.range(1).select(F.posexplode(F.from_json(
-        F.lit(json.dumps(ends)), "array<array<bigint>>")).alias("block", "ends"))
+        F.lit(json.dumps(ends)), "array<array<bigint>>")).alias("_block", "_ends"))
 
-    place = F.row_number().over(Window.partitionBy("block").orderBy(
-        F.xxhash64(F.lit(1), "key"), "id", "text_crc32"))
-    dealt = (rows.withColumn("place", place).join(matrix, "block")
-             .withColumn("shard", F.size(F.filter("ends", lambda end: end < F.col("place"))))
-             .select("id", "size", "text_crc32", "shard", uniform("key", seed=2).alias("spot"),
-                     F.lit(1).cast("long").alias("one")))
-    dealt = checkpointed(dealt)
-    numbered = running_total(dealt, ["shard"], "spot", "one", total, "slot", ["id", "text_crc32"])
-    return numbered.select(F.col("id").alias(id_col), "size", "text_crc32", "shard",
-                           (F.col("slot") - 1).alias("slot"))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(
+        F.xxhash64(F.lit(1), "_key"), "_key"))
+    dealt = (rows.withColumn("_block", block).withColumn("_place", place)
+             .join(F.broadcast(matrix), "_block")
+             .withColumn("shard", F.size(F.filter("_ends", lambda end: end < F.col("_place"))))
+             .withColumns({"_spot": uniform("_key", seed=2), "_one": F.lit(1).cast("long")})
+             .drop("_block", "_place", "_ends"))
+    numbered = running_total(dealt, ["shard"], "_spot", "_one", total, "slot", ["_key"])
+    kept = [F.col(f"`{name}`") for name in docs.columns]
+    return numbered.select(*kept, "shard", (F.col("slot") - 1).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in eight shards of equal row counts, in random order."""
-    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
-    return shuffle_into_shards(docs, shards=8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    """All documents in eight shards of equal row counts, in random order: the size (UTF-8 bytes
+    plus 1) and checksum of each text in its place. Null texts count as empty."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(read_table(spark, data_dir, "documents"), shards=8).select(
+        "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"),
+        F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

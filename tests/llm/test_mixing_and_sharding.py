@@ -47,8 +47,11 @@ def test_taken_rows_are_those_of_the_mixture(spark):
 
 def test_shards_are_equal_and_complete(spark):
     rows = documents(200)
-    found = shuffle_into_shards(frame(spark, rows), shards=7).collect()
-    assert sorted(r["size"] for r in found) == sorted(len((r[1] or "").encode()) + 1 for r in rows)
+    docs = frame(spark, rows).withColumnRenamed("slot", "place")
+    dealt = shuffle_into_shards(docs, shards=7)
+    assert dealt.columns == [*docs.columns, "shard", "slot"]
+    found = dealt.collect()
+    assert Counter(tuple(r)[:-2] for r in found) == Counter(rows)
     slots = defaultdict(list)
     for r in found:
         slots[r["shard"]].append(r["slot"])
