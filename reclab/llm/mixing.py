@@ -55,9 +55,33 @@ def source_targets(sources: DataFrame, budget: float | None = None,
             .drop("_full", "_fills_at", "_level"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", weights: tuple[float, ...] = (1, 2, 3),
-                budget: float | None = None, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+def serve_queues(docs: DataFrame, *kept: Column, id_col: str = "doc_id", text_col: str = "text",
+                 source_col: str = "source", weights: tuple[float, ...] = (1, 2, 3),
+                 budget: float | None = None, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+    """The rows of ``mix_sources``, not yet in order, with the columns ``kept`` of ``docs``."""
+    queue = [F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+             word_count(text_col).alias("size"), uniform(id_col, text_col, seed=seed).alias("spot")]
+    rows = checkpointed(docs.select(*queue))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(cyclic_weights(sizes, weights), budget, max_repeats)
+    numbered = checkpointed(targets.select(
+        F.col("source").alias("_source"), "source_size", "target",
+        F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).alias("_no")))
+    small = F.broadcast(numbered) if numbered.count() <= BROADCAST_SOURCES else numbered
+    queued = ((docs.select(*queue, *kept) if kept else rows)
+              .join(small, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
+    served = running_total(queued, ["_no"], "spot", "size", rows.count(), "served", ["id", "size"])
+    # Copy k of a document is taken when k * source_size + served - size / 2 <= target.
+    room = F.col("target") - F.col("served") + F.col("size") / 2
+    copies = F.when((F.col("size") == 0) | (room < 0), 0).otherwise(
+        F.least(F.lit(max_repeats), F.floor(room / F.col("source_size")) + 1))
+    finish = [F.when(F.col("target") > 0, (F.col("served") + k * F.col("source_size"))
+                     / F.col("target")) for k in range(max_repeats)]
+    return (served.withColumn("copies", copies.cast("int")).withColumn("finish_time", finish[0])
+            .withColumn("finish_times", F.slice(F.array(*finish), F.lit(1), F.col("copies"))))
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """How often the mixture takes each document, in the order in which it is served.
 
     Each source queues its documents in shuffled order, up to ``max_repeats`` times over. A
@@ -68,55 +92,30 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source's words differ from its target by half a document at most.
 
     Returns the id, ``size``, ``source_size``, ``target``, ``taken`` (words taken, repeats
-    counted), ``source``, ``copies``, ``finish_time`` and ``spot`` (the place in the shuffled
-    queue, from 0 to 1), range-sorted by finish time. Null
-    texts have size 0 and are never taken; null is a source of its own. Repeated rows queue
-    separately. An empty table gives an empty result.
+    counted), ``source``, ``copies``, ``finish_time``, ``spot`` (the place in the shuffled
+    queue, from 0 to 1) and ``finish_times`` (one for each copy taken), range-sorted by finish
+    time. Null texts have size 0 and are never taken; null is a source of its own. Repeated rows
+    queue separately. An empty table gives an empty result. ``settings`` are those of
+    ``serve_queues``.
     """
-    rows = checkpointed(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        word_count(text_col).alias("size"), uniform(id_col, text_col, seed=seed).alias("spot")))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(cyclic_weights(sizes, weights), budget, max_repeats)
-    numbered = targets.select(
-        F.col("source").alias("_source"), "source_size", "target",
-        F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).alias("_no"))
-    queued = rows.join(numbered, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    served = running_total(queued, ["_no"], "spot", "size", rows.count(), "served", ["id", "size"])
-    # Copy k of a document is taken when k * source_size + served - size / 2 <= target.
-    room = F.col("target") - F.col("served") + F.col("size") / 2
-    copies = F.when((F.col("size") == 0) | (room < 0), 0).otherwise(
-        F.least(F.lit(max_repeats), F.floor(room / F.col("source_size")) + 1))
-    finish = F.when(F.col("target") > 0, F.col("served") / F.col("target"))
-    mixed = served.withColumn("copies", copies.cast("int")).withColumn("finish_time", finish)
-    return (mixed.select(F.col("id").alias(id_col), "size", "source_size", "target",
-                         (F.col("size") * F.col("copies")).alias("taken"), "source", "copies",
-                         "finish_time", "spot")
+    return (serve_queues(docs, id_col=id_col, **settings)
+            .select(F.col("id").alias(id_col), "size", "source_size", "target",
+                    (F.col("size") * F.col("copies")).alias("taken"), "source", "copies",
+                    "finish_time", "spot", "finish_times")
             .repartitionByRange(F.col("finish_time").asc_nulls_last())
             .sortWithinPartitions(F.col("finish_time").asc_nulls_last(), id_col))
 
 
-def take_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 source_col: str = "source", max_repeats: int = 3, seed: int = 0,
-                 **settings) -> DataFrame:
+def take_mixture(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that ``mix_sources`` takes, each as often as it takes them.
 
-    A source takes its queue from the front, so one place in the queue for each number of copies
-    says what it takes. These few numbers are joined to the documents, whose texts do not move.
+    Every copy stands at its own finish time in the global order, so the sources are mixed in
+    proportion at every point and the copies of a document lie a whole round of its source apart.
     """
-    mixed = mix_sources(docs, id_col, text_col, source_col, max_repeats=max_repeats, seed=seed,
-                        **settings)
-    ends = checkpointed(mixed.groupBy(F.col("source").alias("_source")).agg(F.array(*[
-        F.max(F.when(F.col("copies") >= n, F.col("spot"))) for n in range(1, max_repeats + 1)
-    ]).alias("_ends")))
-    small = F.broadcast(ends) if ends.count() <= BROADCAST_SOURCES else ends
-    spot = uniform(id_col, text_col, seed=seed)
-    words = word_count(text_col)
-    copies = F.when(words == 0, 0).otherwise(F.size(F.filter("_ends", lambda end: end >= spot)))
-    return (docs.join(small, F.col(source_col).eqNullSafe(F.col("_source")))
-            .withColumn("_copies", copies).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .drop("_source", "_ends", "_copies", "_copy"))
+    return (serve_queues(docs, F.struct("*").alias("row"), **settings)
+            .select("id", "row", F.explode("finish_times").alias("finish_time"))
+            .repartitionByRange("finish_time").sortWithinPartitions("finish_time", "id")
+            .select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,16 @@ def test_mixture_reaches_its_targets(spark):
 
 def test_taken_rows_are_those_of_the_mixture(spark):
     docs = frame(spark, documents(200))
-    copies = Counter()
+    copies, served = Counter(), []
     for r in mix_sources(docs).collect():
         copies[r["doc_id"]] += r["copies"]
+        assert len(r["finish_times"]) == r["copies"]
+        served += [(time, r["doc_id"] or -1) for time in r["finish_times"]]
     taken = take_mixture(docs)
     assert taken.columns == docs.columns
-    assert Counter(r["doc_id"] for r in taken.collect()) == +copies
+    found = [r["doc_id"] for r in taken.collect()]
+    assert Counter(found) == +copies and max(copies.values()) > 1
+    assert [i or -1 for i in found] == [i for _, i in sorted(served)]
 
 
 def test_shards_are_equal_and_complete(spark):
