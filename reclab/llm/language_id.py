@@ -9,10 +9,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reclab.llm.common import text_slices, uniform
+from reclab.llm.common import text_slices
 from reclab.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -181,24 +181,28 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                          **settings) -> LanguageModel:
     """Train on a bounded sample of labelled rows; every non-null label becomes a language.
 
-    About ``docs_per_language`` documents of each language are drawn by a hash, and at most
-    ``words_per_doc`` words of each, evenly spaced over the whole text. Rows without a label or
+    At most ``docs_per_language`` different texts of each language are drawn by a hash, however
+    often they occur, and at most ``words_per_doc`` words of each, evenly spaced over it. Rows without a label or
     text are left out. Without any labelled row the model knows no language. Random words in
     other scripts teach the network what is in none of the languages.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+        F.xxhash64(F.lit(7), text_col).alias("key"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    drawn = (rows.select("lang", "key").distinct().withColumn("place", place)
+             .where(F.col("place") <= docs_per_language).groupBy("lang").agg(F.max("key")))
+    last = dict(drawn.collect())
+    if not last:
         return LanguageModel([], None)
-    languages = sorted(counts)
-    shares = F.create_map(*[x for k in languages for x in (
-        F.lit(k), F.lit(docs_per_language / counts[k]))])
+    languages = sorted(last)
+    bounds = F.create_map(*[x for k in languages for x in (F.lit(k), F.lit(last[k]).cast("long"))])
     words = F.split(F.trim("text"), r"\s+")
     stride = F.greatest(F.ceil(F.size("words") / words_per_doc), F.lit(1))
-    sample = (rows.where(uniform("text", seed=7) < shares[F.col("lang")])
-              .select("lang", words.alias("words"))
-              .select("lang", F.explode(F.filter("words", lambda w, i: i % stride == 0)).alias("word"))
+    sample = (rows.where(F.col("key") <= bounds[F.col("lang")])
+              .select("lang", "key", words.alias("words"))
+              .select("lang", "key", F.filter("words", lambda w, i: i % stride == 0).alias("words"))
+              .dropDuplicates(["lang", "key"]).select("lang", F.explode("words").alias("word"))
               .where(r"word RLIKE '\\p{L}'")
               .select("lang", F.expr(f"substring(CAST(word AS BINARY), 1, {SEQUENCE_BYTES})")
                       .alias("word")))

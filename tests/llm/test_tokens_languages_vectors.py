@@ -83,6 +83,17 @@ def test_languages_of_held_out_texts(spark):
     assert len(kept) == sum(any(c.isalpha() for c in r[1] or "") for r in documents())
 
 
+def test_training_draws_different_texts(spark, monkeypatch):
+    # Made up for the test: nearly all rows of the language are copies of one text.
+    rows = [(i, f"text{chr(97 + i)}" if i < 20 else "copied", None, "x", 0, "") for i in range(400)]
+    seen = []
+    monkeypatch.setattr(language_id, "train_network", lambda words, *_, **__: seen.append(words))
+    for limit in (10, 30):
+        language_id.train_language_model(frame(spark, rows), docs_per_language=limit)
+        own = [w for w in seen[-1] if w.isascii()]
+        assert len(own) == len(set(own)) == min(limit, 21)
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [rng.normal(size=8).round(3).tolist() for _ in range(300)]
