@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -123,15 +124,25 @@ def payload_of(record: Record) -> bytes:
     return record.block
 
 
+def before_damage(inflater, step: bytes) -> Iterator[bytes]:
+    """What ``step`` gives before its damage, byte by byte, as zlib returns nothing from a call
+    that fails."""
+    with suppress(zlib.error):
+        for i in range(len(step)):
+            yield inflater.decompress(step[i:i + 1])
+
+
 def unzip_member(data: bytes, start: int) -> tuple[bytes, int, str | None]:
     """Content of the gzip member at ``start``, the offset behind it, and what broke it off."""
     inflater, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while at < len(data) and not inflater.eof:
-            parts.append(inflater.decompress(data[at:at + 65536]))
-            at += 65536
-    except zlib.error as e:
-        return b"".join(parts), start + len(MEMBER), str(e)
+    while at < len(data) and not inflater.eof:
+        step, before = data[at:at + 65536], inflater.copy()
+        try:
+            parts.append(inflater.decompress(step))
+        except zlib.error as e:
+            parts += before_damage(before, step)
+            return b"".join(parts), start + len(MEMBER), str(e)
+        at += 65536
     if not inflater.eof:
         return b"".join(parts), start + len(MEMBER), "member is cut off"
     return b"".join(parts), min(at, len(data)) - len(inflater.unused_data), None

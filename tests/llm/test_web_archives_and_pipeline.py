@@ -47,6 +47,15 @@ def test_damaged_archives_give_all_other_records():
     assert [r.problem for r in salvage_records(changed)] == ["payload does not match its digest"]
 
 
+def test_damaged_member_gives_its_readable_records():
+    # Deliberately corrupted bytes: one member holds all records, and only its checksum is wrong.
+    data = bytearray(gzip.compress(b"".join(archive(PAYLOADS))))
+    data[-8] ^= 1
+    found = list(salvage_records(bytes(data)))
+    assert [payload_of(r) for r in found if not r.problem] == PAYLOADS
+    assert [r.offset for r in found if r.problem] == [0]
+
+
 def test_pages_come_back_with_revisits(spark, scratch):
     long = "é" * 600
     pages = [(1, "http://a/", long), (2, "http://a/b c\r\n", "short"), (3, None, "short"), (4, "u", None),
