@@ -4,7 +4,8 @@
 partial ``WindowGroupLimit`` before the shuffle, so a hot key never ships more than k rows per
 input partition. ``ordinal_positions`` numbers a sorted column without a single-partition
 window: values are cut into ranges at approximate quantiles, each range is numbered locally
-and shifted by the sizes of the ranges before it.
+and shifted by the sizes of the ranges before it. ``rank_in_ranges`` ranks whole lists per key in
+the same way, so that a key with most of the rows is ranked by many tasks.
 """
 
 from __future__ import annotations
@@ -69,3 +70,35 @@ def ordinal_positions(df: DataFrame, value_col: str, out_col: str = "idx",
     running = F.coalesce(F.sum("_w").over(local), F.lit(0))
     return (joined.withColumn(out_col, (F.col("_offset") + running).cast("long"))
             .drop("_w", "_range", "_offset"))
+
+
+def rank_in_ranges(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank",
+                   kept: list[str] | None = None, ranges: int | None = None) -> DataFrame:
+    """Number the rows of every key 1, 2, 3... by ``order``, however many rows a key has.
+
+    The whole table is sorted by key and order in ranges, as many as the session's shuffle
+    partitions unless ``ranges`` is given. Each range numbers its rows; a key that began in an
+    earlier range continues from there. Only the columns ``kept`` (all, unless given) are carried
+    on, so wide columns that merely decide the order are dropped with the sort. Nulls are a key of
+    their own. Rows equal in ``order`` are numbered in any order. An empty table stays empty.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by = [*keys, *order]
+    # Range bounds are sampled, so the sorted rows are kept: every later step sees the same ranges.
+    rows = (df.repartitionByRange(ranges, *by).sortWithinPartitions(*by)
+            .withColumn("_at", F.monotonically_increasing_id())
+            .select(*(kept or df.columns), "_at").checkpoint()
+            .withColumn("_range", F.shiftright("_at", 33)))
+    earlier = (Window.partitionBy(*keys).orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # Only the first key of a range can have begun before it: at most one row for each range.
+    begun = (rows.groupBy(*keys, "_range").agg(F.count("*").alias("_n"))
+             .withColumn("_before", F.sum("_n").over(earlier)).where("_before > 0")
+             .select(F.col("_range").alias("_r"), F.struct(*keys).alias("_key"), "_before"))
+    here = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy("_at"))
+    before = F.when(F.struct(*keys).eqNullSafe(F.col("_key")), F.col("_before")).otherwise(0)
+    return (rows.withColumn("_here", here).join(F.broadcast(begun), F.col("_range") == F.col("_r"), "left")
+            .withColumn(rank_col, F.col("_here") + before)
+            .drop("_at", "_range", "_r", "_key", "_before", "_here"))
