@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +38,17 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start)
 
 
+def folded(text: str | Column) -> Column:
+    """The text with A-Z in lower case, and null as empty."""
+    return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+
+
+def ascii_words(text: str | Column) -> Column:
+    """The runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
+    parts = F.split(folded(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    return F.array_remove(parts, "")
+
+
 def uniform(*columns: str | Column, seed: int = 0) -> Column:
     """A repeatable pseudo-random number in [0, 1) drawn from the values of ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))

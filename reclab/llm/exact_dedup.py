@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.llm.common import in_shared_slot, marked, shared_slots, slot_of
+from reclab.llm.common import folded, in_shared_slot, marked, shared_slots, slot_of
 from reclab.session import checkpointed
 from reclab.sources.tables import read_table
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 #: What ``document_copies`` returns, as SQL over the table ``documents``.
 DOCUMENT_COPIES_SQL = """
 WITH folded AS (
@@ -25,11 +23,6 @@ SELECT doc_id, keep_id, group_size, place = 1 AS kept, text_sha256 FROM ranked
 """
 
 
-def folded(text: str | Column) -> Column:
-    """The text as it is compared: null is empty, and only A-Z are lower-cased."""
-    return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-
-
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 prefix_chars: int = 128, slots: int = 1 << 20,
                 digest_all: bool = False) -> DataFrame:
