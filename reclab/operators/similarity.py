@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reclab.operators.joins import broadcast_if_bounded
-from reclab.operators.ranking import top_k_per_key
+from reclab.operators.ranking import rank_in_ranges, top_k_per_key
 from reclab.operators.ratings import ITEM, RATING, TS, USER, distinct_pairs, users_with_size
 
 SMOOTHING = 100.0  # added to the union size in the smoothed Jaccard denominator
@@ -214,7 +214,7 @@ def symmetrize_neighbors(edges: DataFrame) -> DataFrame:
     both = edges.select("item_id", "neighbor_id", "sim").unionByName(
         edges.select(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"),
                      "sim"))
-    return top_k_per_key(both.distinct(), "item_id", best_first(), None).select(
+    return rank_in_ranges(both.distinct(), ["item_id"], best_first()).select(
         "item_id", "rank", "neighbor_id", "sim")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reclab.operators.ranking import rank_in_ranges
 from reclab.operators.ratings import ITEM, TS, USER
 from reclab.sources import tables
 
@@ -37,8 +38,7 @@ def monthly_charts(plays: DataFrame, k: int = 10) -> DataFrame:
     month = F.trunc(F.date_from_unix_date(F.floor(F.col(TS) / 86400).cast("int")), "month")
     listeners = (plays.select(month.alias("month"), ITEM, USER).distinct()
                  .groupBy("month", ITEM).agg(F.count("*").alias("listeners")))
-    best = Window.partitionBy("month").orderBy(F.desc("listeners"), ITEM)
-    ranked = listeners.withColumn("rank", F.row_number().over(best))
+    ranked = rank_in_ranges(listeners, ["month"], [F.desc("listeners"), F.col(ITEM)])
     before = ranked.select(F.add_months("month", 1).alias("month"), ITEM,
                            F.col("rank").alias("previous_rank"))
     return (ranked.where(F.col("rank") <= k).join(before, ["month", ITEM], "left")

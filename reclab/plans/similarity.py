@@ -9,7 +9,7 @@ from reclab.operators import ratings as rt
 from reclab.operators.approximate import minhash_neighbors, sampled_cosine
 from reclab.operators import similarity as sm
 from reclab.operators.graph import grouped_nodes
-from reclab.operators.ranking import top_k_per_key
+from reclab.operators.ranking import rank_in_ranges, top_k_per_key
 from reclab.session import new_output_dir
 from reclab.sources import tables
 from reclab.sources.text_files import plain_decimal, write_lines, write_table
@@ -55,7 +55,7 @@ def directed_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def directed_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-aware item similarity from timed plays, each item's full ranked list."""
     sims = sm.directed_similarity(tables.behaviors(spark, data_dir))
-    return top_k_per_key(sims, "item_id", sm.best_first(), None).select(
+    return rank_in_ranges(sims, ["item_id"], sm.best_first()).select(
         "item_id", "rank", "neighbor_id", "sim")
 
 

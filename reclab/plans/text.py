@@ -75,11 +75,10 @@ def review_hashed_term_counts(spark: SparkSession, data_dir: str, slots: int = 1
     bytes, taken modulo ``slots``; ``indices`` ascending and their ``counts``."""
     tokens = tokenize_reviews(spark, data_dir)
     hashed = HashingTF(numFeatures=slots, inputCol="tokens", outputCol="_tf").transform(tokens)
-    # The vector's own entries, read through JSON: no array of all slots is made for a review.
-    entries = F.from_json(F.to_json(F.struct("_tf")),
-                          "_tf struct<indices: array<int>, values: array<double>>")
-    return hashed.select("review_id", entries["_tf"].alias("_e")).select(
-        "review_id", F.col("_e.indices").alias("indices"), F.col("_e.values").alias("counts"))
+    # The vector's own entries: no array of all slots is made for a review.
+    entries = F.unwrap_udt("_tf")
+    return hashed.select("review_id", entries["indices"].alias("indices"),
+                         entries["values"].alias("counts"))
 
 
 # --- SQL statements of the same results ---------------------------------------------------
