@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -38,6 +38,30 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start)
 
 
+#: What this worker process keeps between the tasks of one job.
+_kept: dict[str, object] = {}
+
+
+def kept_between_tasks(job: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once for all tasks of ``job`` that this worker process runs.
+    Anything kept for an earlier job is freed."""
+    if job not in _kept:
+        _kept.clear()
+        _kept[job] = make()
+    return _kept[job]
+
+
+def small_slices(batches: Iterator[pa.RecordBatch],
+                 column: str = "text") -> Iterator[pa.RecordBatch]:
+    """``text_slices`` of 4 MB, for code that needs many times the memory of its texts. What it
+    no longer uses is returned after each slice, so an idle worker keeps little of it, and what an
+    earlier job left in the worker is freed first."""
+    _kept.clear()
+    for batch in text_slices(batches, column, 4 << 20):
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def folded(text: str | Column) -> Column:
     """The text with A-Z in lower case, and null as empty."""
     return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reclab.llm.common import text_slices
+from reclab.llm.common import small_slices, text_slices
 from reclab.session import checkpointed
 from reclab.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def _pre_tokens(texts: pa.Array) -> pa.ListArray:
 def count_pre_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Each distinct pre-token of the whole table with its frequency ``n``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in small_slices(batches):
             found = _pre_tokens(batch.column("text")).flatten().value_counts()
             yield pa.RecordBatch.from_arrays(
                 [found.field("values"), found.field("counts")], ["piece", "n"])
@@ -96,7 +96,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         table = known.value
         words = pa.array(table.column("piece").to_pylist(), pa.string())
         tokens = np.append(table.column("tokens").to_numpy(), 0)
-        for batch in text_slices(batches):
+        for batch in small_slices(batches):
             parts = _pre_tokens(batch.column("text"))
             doc, flat = pc.list_parent_indices(parts), parts.flatten()
             at = pc.index_in(flat, value_set=words)
@@ -106,12 +106,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
             rest = (pa.table({"row": doc.filter(rare), "piece": flat.filter(rare)})
                     .group_by(["row", "piece"]).aggregate([([], "count_all")]))
             ids, keys = batch.column("id"), batch.column("key")
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
             # A document's own row has a key that no pre-token equals, and that spreads evenly.
             own = pc.binary_join_element_wise("", keys.cast(pa.string()), " ")
-            zero = pa.array(np.zeros(len(batch), np.int64))
+            one = pa.array(np.ones(len(batch), np.int64))
             yield pa.RecordBatch.from_arrays(
-                [ids, keys, own, zero, pa.array(sums.astype(np.int64)),
-                 pa.array(np.ones(len(batch), np.int64))], FREQUENCY_NAMES)
+                [ids, keys, own, pa.array(sums.astype(np.int64)), one, sizes], FREQUENCY_NAMES)
             if rest.num_rows:
                 row, nil = rest.column("row").combine_chunks(), pa.array(
                     np.zeros(rest.num_rows, np.int64))
@@ -119,25 +119,24 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                     [ids.take(row), keys.take(row), rest.column("piece").combine_chunks(),
                      rest.column("count_all").combine_chunks(), nil, nil], FREQUENCY_NAMES)
 
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"),
+    # Ids tell the documents apart; the key only separates different texts under one id.
+    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("key"),
                        F.col(text_col).alias("text"))
     kind = dict(rows.dtypes)["id"]
-    parts = rows.mapInArrow(frequencies, f"id {kind}, key long, piece string, times long, "
-                                         "known long, copies long")
-    # Rows equal in id and text are summed together, so the sum is divided among them again.
+    parts = rows.mapInArrow(frequencies, f"id {kind}, key int, piece string, n long, "
+                                         "copies long, n_bytes long")
+    # A document's own row matches no pre-token and brings the tokens of its frequent ones.
     summed = (parts.join(pieces.select("piece", "tokens"), "piece", "left").groupBy("id", "key")
-              .agg(F.sum(F.col("known") + F.col("times") * F.coalesce("tokens", F.lit(0)))
-                   .alias("n"), F.sum("copies").alias("copies")))
-    counts = summed.select(
-        "id", "key", F.expr("n DIV copies").alias("n_tokens"))
-    sizes = rows.select("id", "key", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-                        .alias("n_bytes"))
-    return (sizes.withColumnRenamed("id", "_id").withColumnRenamed("key", "_key")
-            .join(counts, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("key")))
-            .select(F.col("_id").alias(id_col), "n_bytes", "n_tokens"))
-
-
-FREQUENCY_NAMES = ["id", "key", "piece", "times", "known", "copies"]
+              .agg(F.sum(F.col("n") * F.coalesce("tokens", F.lit(1))).alias("n_tokens"),
+                   F.sum("copies").alias("copies"), F.sum("n_bytes").alias("n_bytes")))
+    # Rows equal in id and text are summed together, so the sums are dealt out among them again.
+    return summed.select(F.col("id").alias(id_col), F.expr("n_bytes DIV copies").alias("n_bytes"),
+                         F.expr("n_tokens DIV copies").alias("n_tokens"),
+                         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
+                         ).drop("_copy")
+
+
+FREQUENCY_NAMES = ["id", "key", "piece", "n", "copies", "n_bytes"]
 
 
 def document_token_counts(spark: SparkSession, data_dir: str,
