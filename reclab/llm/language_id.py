@@ -9,10 +9,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.llm.common import text_slices
+from reclab.llm.common import small_slices, uniform
 from reclab.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -137,14 +137,14 @@ class LanguageModel:
         sums = np.zeros((len(sizes), len(self.languages) + 1), np.float32)
         for n in np.unique(length):
             same = np.flatnonzero(length == n)
-            for some in np.array_split(same, -(-len(same) * n // 200_000)):
+            for some in np.array_split(same, -(-len(same) * n // 50_000)):
                 x = text[begin[some][:, None] + np.arange(n)]
                 np.add.at(sums, word[some], label_positions(self.network, x).sum(axis=1))
         return sums, sizes
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Most probable language of each text, as an index, and its mean probability. The index
-        after the last language means none of them."""
+    def predict(self, texts: pa.Array, any_script: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Most probable language of each text, as an index, and its mean probability. Unless
+        ``any_script``, the index after the last language may win, which means none of them."""
         parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         doc = pc.list_parent_indices(parts).to_numpy()
         seen = parts.flatten().dictionary_encode()
@@ -154,6 +154,8 @@ class LanguageModel:
                            for k in range(len(self.languages) + 1)], axis=1)
         total = np.bincount(doc, sizes[word], len(texts))
         pooled /= np.maximum(total, 1)[:, None]
+        if any_script:
+            pooled = pooled[:, :-1]
         return pooled.argmax(axis=1), np.clip(pooled.max(axis=1), 0, 1)
 
 
@@ -186,20 +188,29 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     text are left out. Without any labelled row the model knows no language. Random words in
     other scripts teach the network what is in none of the languages.
     """
+    # Each level holds texts whose hash lies within an eighth of a power of two, the rarest last.
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
-        F.xxhash64(F.lit(7), text_col).alias("key"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    drawn = (rows.select("lang", "key").distinct().withColumn("place", place)
-             .where(F.col("place") <= docs_per_language).groupBy("lang").agg(F.max("key")))
-    last = dict(drawn.collect())
-    if not last:
+        F.xxhash64(F.lit(7), text_col).alias("key"),
+        F.floor(-8 * F.log2(uniform(text_col, seed=7) + 2.0 ** -53)).cast("int").alias("level"))
+    counts: dict[str, dict[int, int]] = {}
+    for lang, level, count in (rows.select("lang", "level", "key").distinct()
+                               .groupBy("lang", "level").count().collect()):
+        counts.setdefault(lang, {})[level] = count
+    if not counts:
         return LanguageModel([], None)
-    languages = sorted(last)
-    bounds = F.create_map(*[x for k in languages for x in (F.lit(k), F.lit(last[k]).cast("long"))])
+    languages, least = sorted(counts), {}
+    for lang, held in counts.items():
+        drawn, least[lang] = 0, max(held)
+        for level in sorted(held, reverse=True):
+            drawn += held[level]
+            if drawn > docs_per_language:
+                break
+            least[lang] = level
+    bounds = F.create_map(*[F.lit(x) for lang in languages for x in (lang, least[lang])])
     words = F.split(F.trim("text"), r"\s+")
     stride = F.greatest(F.ceil(F.size("words") / words_per_doc), F.lit(1))
-    sample = (rows.where(F.col("key") <= bounds[F.col("lang")])
+    sample = (rows.where(F.col("level") >= bounds[F.col("lang")])
               .select("lang", "key", words.alias("words"))
               .select("lang", "key", F.filter("words", lambda w, i: i % stride == 0).alias("words"))
               .dropDuplicates(["lang", "key"]).select("lang", F.explode("words").alias("word"))
@@ -218,14 +229,16 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                       lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
+                       lang_col: str = "lang_pred", score_col: str = "score",
+                       any_script: bool = True) -> DataFrame:
     """Add the predicted language and its score to ``docs``, from every byte of each text.
 
     The network labels every position of every word; a document's probabilities are their means.
-    Words that repeat within a batch are labelled once. Texts that are most probably in none of
-    the model's languages are ``und``. Null texts and texts without a letter are ``und`` with
-    score 0, and so is everything if the model knows no language. Other columns stay as they are,
-    but columns that already bear the added names are replaced.
+    Words that repeat within a batch are labelled once. Every text with a letter gets one of the
+    model's languages, unless ``any_script`` is false: then texts that are most probably in none
+    of them are ``und``. Null texts and texts without a letter are ``und`` with score 0, and so is
+    everything if the model knows no language. Other columns stay as they are, but columns that
+    already bear the added names are replaced. Texts of any length are read whole.
     """
     spark = docs.sparkSession
     rest = docs.drop(lang_col, score_col)
@@ -237,8 +250,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(*shared.value)
         names = pa.array([*known.languages, UNKNOWN])
-        for batch in text_slices(batches, text_col):
-            best, score = known.predict(batch.column(text_col))
+        for batch in small_slices(batches, text_col):
+            best, score = known.predict(batch.column(text_col), any_script)
             letters = batch.column("_has_letter").to_numpy(zero_copy_only=False).astype(bool)
             out = batch.drop_columns(["_has_letter"])
             out = out.append_column(lang_col, names.take(
@@ -254,7 +267,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
     none of its languages. A model that knows no language rejects no text with a letter."""
     if not model.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
-    found = identify_languages(docs, model, text_col, "_language", "_score")
+    found = identify_languages(docs, model, text_col, "_language", "_score", any_script=False)
     return found.where(F.col("_language") != UNKNOWN).drop("_language", "_score")
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -74,6 +75,8 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
     foreign = [(910, "Привет, как дела сегодня", None, None, 0, ""),
                (911, "これは日本語の文章です", None, None, 0, "")]
+    named = language_id.identify_languages(frame(spark, foreign).drop("lang"), model).collect()
+    assert {r["lang_pred"] for r in named} <= {"x", "y"}
     kept = language_id.keep_identified(frame(spark, rows[80:] + odd + foreign), model)
     assert kept.columns == frame(spark).columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [r[0] for r in rows[80:]]
@@ -122,3 +125,26 @@ def test_empty_tables(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert token_counts.count_tokens(none, file).count() == 0
     assert language_id.train_language_model(none).languages == []
+
+
+def test_document_languages(spark, data_root):
+    """Every text with a letter gets a learned language, in whatever script it is."""
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
+    texts = {r["doc_id"]: r["text"] for r in docs.select("doc_id", "text").collect()}
+    learned = {r["lang"] for r in docs.select("lang").distinct().collect()} - {None}
+    for row in language_id.document_languages(spark, f"{data_root}/odd").collect():
+        letters = any(c.isalpha() for c in texts[row["doc_id"]] or "")
+        assert row["lang_pred"] in (learned if letters else {"und"})
+        assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2)
+
+
+def test_document_token_counts(spark, data_root):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.no_truncation()
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text").collect()
+    expected = []
+    for doc_id, text in docs:
+        n = len(tokenizer.encode(text or "", add_special_tokens=False))
+        expected.append((doc_id, len((text or "").encode()), n, n > 2048))
+    counts = token_counts.document_token_counts(spark, f"{data_root}/odd")
+    assert sorted(map(tuple, counts.collect())) == sorted(expected)
