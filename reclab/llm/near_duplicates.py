@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclab.llm.common import marked, text_slices
+from reclab.llm.common import marked, small_slices
 from reclab.operators.graph import components
 from reclab.session import checkpointed
 from reclab.sources.tables import read_table
@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        F.col(text_col).alias("text"))
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in small_slices(batches):
             digests, bands = [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 digests.append(hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None)
@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = met.select("text", "digest", "weight", "label", "blocks", "block")
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in small_slices(batches):
             sets = list(shingle_sets(batch.column("text"), words))
             rest = batch.drop_columns(["text"])
             rest = rest.append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary()))

@@ -10,12 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from reclab.llm.common import text_slices
+from reclab.llm.common import kept_between_tasks, text_slices
 from reclab.sources.tables import read_table
 
 SPACE = "▁"  # how pieces write a space
@@ -262,17 +261,6 @@ class PieceCodec:
         return text[len(self.prefix):]
 
 
-_codecs: dict[str, PieceCodec] = {}
-
-
-def job_codec(job: str, tables: Broadcast) -> PieceCodec:
-    """The codec of this worker process for one job, whose tasks share the words they have met."""
-    if job not in _codecs:
-        _codecs.clear()
-        _codecs[job] = PieceCodec(PieceTables(**tables.value))
-    return _codecs[job]
-
-
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text",
                   ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text, as the model's own library gives them.
@@ -284,7 +272,8 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text",
     tables = docs.sparkSession.sparkContext.broadcast(vars(read_model(model_file)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = job_codec(job, tables)
+        # The tasks of a job share the words that they have met.
+        codec = kept_between_tasks(job, lambda: PieceCodec(PieceTables(**tables.value)))
         for batch in text_slices(batches, text_col, 4 << 20):
             found = [codec.encode(text) for text in batch.column(text_col).to_pylist()]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
