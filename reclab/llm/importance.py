@@ -88,23 +88,35 @@ def _buckets(words: Column, longest: int, buckets: int) -> Column:
     return F.transform(F.concat(*found), lambda x: (F.crc32(x) % buckets).cast("int"))
 
 
-def _counts(docs: DataFrame, text_col: str, longest: int, buckets: int) -> np.ndarray:
-    rows = (docs.select(F.explode(_buckets(ascii_words(text_col), longest, buckets)).alias("b"))
-            .groupBy("b").count().collect())
+def _hashed(docs: DataFrame, text_col: str, longest: int, buckets: int, *kept: Column) -> DataFrame:
+    """The columns ``kept``, the number of words and the buckets of all features, written once."""
+    rows = docs.select(*kept, ascii_words(text_col).alias("_words"))
+    return written(rows.select(*rows.columns[:-1], F.size("_words").alias("n_words"),
+                               _buckets(F.col("_words"), longest, buckets).alias("found")), "features")
+
+
+def _counts(hashed: DataFrame, buckets: int) -> np.ndarray:
+    """How often each bucket occurs in the whole table."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column("found").flatten().to_numpy(), minlength=buckets)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"bucket": held, "n": counts[held]})
+
     counts = np.zeros(buckets, np.int64)
-    for bucket, count in rows:
-        counts[bucket] = count
+    for bucket, n in (hashed.select("found").mapInArrow(counted, "bucket long, n long")
+                      .groupBy("bucket").agg(F.sum("n")).collect()):
+        counts[bucket] = n
     return counts
 
 
-def feature_gains(docs: DataFrame, target: DataFrame, text_col: str = "text", longest: int = 2,
-                  buckets: int = 10_000) -> list[int]:
+def feature_gains(docs: np.ndarray, target: np.ndarray) -> list[int]:
     """For each bucket, 1000 times the log of how much likelier it is in ``target`` than in
-    ``docs``, rounded down; every bucket counts once more than it occurs."""
-    s, t = (_counts(rows, text_col, longest, buckets) for rows in (docs, target))
-    all_s, all_t = int(s.sum()) + buckets, int(t.sum()) + buckets
-    return [math.floor(1000 * math.log((y + 1) * all_s / ((x + 1) * all_t)))
-            for x, y in zip(s.tolist(), t.tolist())]
+    ``docs``, rounded down. Both are counts by bucket; every bucket counts once more."""
+    all_s, all_t = (int(x.sum()) + len(x) for x in (docs, target))
+    return [math.floor(1000 * math.log((t + 1) * all_s / ((s + 1) * all_t)))
+            for s, t in zip(docs.tolist(), target.tolist())]
 
 
 def resample_towards(docs: DataFrame, target: DataFrame, percent: int = 25, id_col: str = "doc_id",
@@ -125,19 +137,18 @@ def resample_towards(docs: DataFrame, target: DataFrame, percent: int = 25, id_c
     among equal scores and share their noise, and so do rows that repeat an id. Without any
     document to draw all ranks are null, and an empty table gives an empty result.
     """
-    gains = F.from_json(F.lit(json.dumps(feature_gains(docs, target, text_col, longest, buckets))),
-                        "array<int>")
+    hashed = _hashed(docs, text_col, longest, buckets, F.col(id_col).alias("id"),
+                     F.xxhash64(text_col).alias("text_key"))
+    gains = F.from_json(F.lit(json.dumps(feature_gains(
+        _counts(hashed, buckets), _counts(_hashed(target, text_col, longest, buckets), buckets)))),
+        "array<int>")
     total = F.aggregate("found", F.lit(0).cast("long"), lambda sum, b: sum + F.get(gains, b))
     key = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit("")))
     chance = (F.conv(F.substring(F.sha2(key, 256), 1, 8), 16, 10).cast("double") + 0.5) / (1 << 32)
     noise = F.floor(-1000 * F.log(-F.log(chance)))
     rows = written(
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
-                    ascii_words(text_col).alias("words"))
-        .select("id", "text_key", F.size("words").alias("n_words"),
-                _buckets(F.col("words"), longest, buckets).alias("found"))
-        .select("id", "text_key", "n_words", F.size("found").cast("long").alias("n_features"),
-                total.alias("total"))
+        hashed.select("id", "text_key", "n_words", total.alias("total"),
+                      F.size("found").cast("long").alias("n_features"))
         .withColumn("weight", F.expr("if(n_features = 0, 0, "
                                      "(total - pmod(total, n_features)) DIV n_features)"))
         .select("id", "text_key", "n_words", "n_features", "weight",
