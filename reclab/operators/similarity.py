@@ -272,14 +272,27 @@ def user_norms(df: DataFrame, user: str = USER) -> DataFrame:
     return df.groupBy(user).agg(F.sqrt(F.sum(F.col(RATING) * F.col(RATING))).alias("norm"))
 
 
-def user_cosine(probes: DataFrame, users: DataFrame, probe_col: str = "newcomer_id") -> DataFrame:
+def user_cosine(probes: DataFrame, users: DataFrame, probe_col: str = "newcomer_id",
+                slice_rows: int = HOT_USER_ROWS) -> DataFrame:
     """Cosine between each probe user's ratings and every user's ratings, aligned by item.
 
     Both inputs hold one rating per ``(user_id, item_id)``. Norms cover all of a user's items;
-    only pairs with a common item get a row, with ``common`` = number of common items."""
+    only pairs with a common item get a row, with ``common`` = number of common items.
+
+    The ratings of an item that more than ``slice_rows`` users rated are cut into slices by user,
+    and the probes' few ratings of it travel to every slice, so no task holds a hot item."""
     p = probes.select(F.col(USER).alias(probe_col), ITEM, F.col(RATING).alias("_rp"))
     u = users.select(USER, ITEM, F.col(RATING).alias("_ru"))
-    dots = (p.join(u, ITEM).groupBy(probe_col, USER)
+    keys = [ITEM]
+    slices = user_slices(users, ITEM, slice_rows)
+    if slices is not None:
+        count = F.coalesce("_slices", F.lit(1))
+        u = u.join(slices, ITEM, "left").withColumn(
+            "_slice", F.pmod(F.xxhash64(USER), count).cast("int")).drop("_slices")
+        p = p.join(slices, ITEM, "left").withColumn(
+            "_slice", F.explode(F.sequence(F.lit(0), count - 1))).drop("_slices")
+        keys.append("_slice")
+    dots = (p.join(u, keys).groupBy(probe_col, USER)
             .agg(F.sum(F.col("_rp") * F.col("_ru")).alias("_dot"),
                  F.count(F.lit(1)).cast("int").alias("common")))
     probe_norms = user_norms(probes).select(F.col(USER).alias(probe_col),

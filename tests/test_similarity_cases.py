@@ -156,3 +156,15 @@ def test_sliced_pairs_equal_plain_pairs(spark):
     heavy = sm.user_slices(df, "user_id", 7).collect()
     assert [(r.user_id, r._slices) for r in heavy] == [(0, 18)]
     assert sm.user_slices(df, "user_id", 1000) is None
+
+
+def test_user_cosine_with_hot_items_in_slices(spark):
+    rng = random.Random(3)
+    schema = "user_id long, item_id long, rating double"
+    users = spark.createDataFrame(sorted({(u, i): (u, i, float(rng.randint(1, 5))) for u in range(200)
+                                          for i in [1, rng.randint(2, 9)]}.values()), schema)
+    probes = spark.createDataFrame([(900 + p, i, float(i)) for p in range(3) for i in (1, 2 + p)], schema)
+    whole, cut = (sorted((r["newcomer_id"], r["user_id"], round(r["sim"], 12), r["common"])
+                         for r in sm.user_cosine(probes, users, slice_rows=rows).collect())
+                  for rows in (10_000, 20))
+    assert whole == cut and len(cut) == 600
