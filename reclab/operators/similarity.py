@@ -57,6 +57,17 @@ def user_slices(rows: DataFrame, user: str = USER, slice_rows: int = HOT_USER_RO
     return broadcast_if_bounded(heavy, n_heavy) if n_heavy else None
 
 
+def in_slices(cut: DataFrame, repeated: DataFrame, key: str, by: str, slices: DataFrame
+              ) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key`` with a second join column ``_slice``: the rows of ``cut``
+    are spread over the key's slices by their value of ``by``, those of ``repeated`` go to each."""
+    count = F.coalesce("_slices", F.lit(1))
+    return (cut.join(slices, key, "left").withColumn(
+                "_slice", F.pmod(F.xxhash64(by), count).cast("int")).drop("_slices"),
+            repeated.join(slices, key, "left").withColumn(
+                "_slice", F.explode(F.sequence(F.lit(0), count - 1))).drop("_slices"))
+
+
 def pair_statistics(rows: DataFrame, value: str | None = None, user: str = USER,
                     item: str = ITEM, slices: DataFrame | None = None) -> DataFrame:
     """``(item_a, item_b, c[, dot])`` for ``item_a < item_b`` held by a common user.
@@ -75,13 +86,7 @@ def pair_statistics(rows: DataFrame, value: str | None = None, user: str = USER,
     right = rows.select(F.col(user).alias("_u"), F.col(item).alias("item_b"), *extra_b)
     keys = ["_u"]
     if slices is not None:
-        slices = slices.withColumnRenamed(user, "_u")
-        left = left.join(slices, "_u", "left").select(
-            "*", F.pmod(F.xxhash64("item_a"), F.coalesce("_slices", F.lit(1))).cast("int")
-            .alias("_slice")).drop("_slices")
-        right = right.join(slices, "_u", "left").select(
-            "*", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
-            .alias("_slice")).drop("_slices")
+        left, right = in_slices(left, right, "_u", "item_a", slices.withColumnRenamed(user, "_u"))
         keys.append("_slice")
     joined = left.join(right, keys).where(F.col("item_a") < F.col("item_b"))
     aggs = [F.count(F.lit(1)).alias("c")]
@@ -286,11 +291,7 @@ def user_cosine(probes: DataFrame, users: DataFrame, probe_col: str = "newcomer_
     keys = [ITEM]
     slices = user_slices(users, ITEM, slice_rows)
     if slices is not None:
-        count = F.coalesce("_slices", F.lit(1))
-        u = u.join(slices, ITEM, "left").withColumn(
-            "_slice", F.pmod(F.xxhash64(USER), count).cast("int")).drop("_slices")
-        p = p.join(slices, ITEM, "left").withColumn(
-            "_slice", F.explode(F.sequence(F.lit(0), count - 1))).drop("_slices")
+        u, p = in_slices(u, p, ITEM, USER, slices)
         keys.append("_slice")
     dots = (p.join(u, keys).groupBy(probe_col, USER)
             .agg(F.sum(F.col("_rp") * F.col("_ru")).alias("_dot"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -74,16 +75,24 @@ def committed_batch_writer(root: str):
 
     Each attempt at a batch writes a folder of its own. A batch that is replayed after a failure
     is skipped if an earlier attempt was complete and written anew if it was not; readers take
-    one complete attempt of each batch."""
+    one complete attempt of each batch. A session that writes no ``_SUCCESS`` files can't tell the
+    two apart, which is an error."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _complete_attempts(batch.sparkSession, root, str(batch_id)):
+        spark = batch.sparkSession
+        if not _complete_attempts(spark, root, str(batch_id)):
             batch.write.parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+            if not _complete_attempts(spark, root, str(batch_id)):
+                raise RuntimeError("this job needs _SUCCESS files: set "
+                                   "mapreduce.fileoutputcommitter.marksuccessfuljobs to true")
     return handle
 
 
-def read_committed(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The rows of all complete batches written by ``committed_batch_writer``."""
-    folders = list(_complete_attempts(spark, root).values())
+def read_committed(spark: SparkSession, root: str, schema: StructType,
+                   batches: Callable[[int], bool] | None = None) -> DataFrame:
+    """The rows of all complete batches written by ``committed_batch_writer``, or of those whose
+    number satisfies ``batches``."""
+    folders = [folder for batch, folder in _complete_attempts(spark, root).items()
+               if batches is None or batches(int(batch.rpartition("=")[2]))]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from reclab.operators import ratings as rt
+from reclab.operators.similarity import HOT_USER_ROWS, in_slices, mirror, user_slices
 from reclab.session import new_output_dir
 from reclab.sources import tables
 from reclab.sources.rating_lines import classify_lines
@@ -23,6 +24,7 @@ VALID_SCHEMA = (StructType().add("file_name", StringType()).add("line_no", LongT
                 .add("rating", DoubleType()).add("ts", LongType()))
 RATING_SCHEMA = (StructType().add("user_id", LongType()).add("item_id", LongType())
                  .add("rating", DoubleType()).add("ts", LongType()))
+BASKET_SCHEMA = StructType().add("user_id", LongType()).add("item_id", LongType())
 COUNT_SCHEMA = (StructType().add("item_a", LongType()).add("item_b", LongType())
                 .add("users", LongType()))
 
@@ -58,35 +60,55 @@ def streaming_rating_ingest(spark: SparkSession, data_dir: str,
                                out_dir or new_output_dir(spark, "streaming_rating_ingest"))
 
 
+def new_pairs(held: DataFrame, new: DataFrame, slice_rows: int = HOT_USER_ROWS) -> DataFrame:
+    """Count the item pairs that ``new`` entries add to the baskets ``held``: ``(item_a, item_b,
+    users)`` with the smaller item first.
+
+    Both tables hold distinct ``(user_id, item_id)`` rows and share none. Only new entries are
+    joined, with the whole baskets of their users, so users without one cost no pair work.
+    Baskets of more than ``slice_rows`` items are paired in slices."""
+    a = new.select(rt.USER, F.col(rt.ITEM).alias("_new"))
+    b = (held.join(new.select(rt.USER).distinct(), rt.USER, "left_semi")
+         .select(rt.USER, F.col(rt.ITEM).alias("_other"), F.lit(True).alias("_held"))
+         .unionByName(new.select(rt.USER, F.col(rt.ITEM).alias("_other"),
+                                 F.lit(False).alias("_held"))))
+    keys, slices = [rt.USER], user_slices(b, rt.USER, slice_rows)
+    if slices is not None:
+        b, a = in_slices(b, a, rt.USER, "_other", slices)
+        keys.append("_slice")
+    # Two new entries of one user meet twice and count once.
+    pairs = a.join(b, keys).where("_held OR _new < _other")
+    return (pairs.groupBy(F.least("_new", "_other").alias("item_a"),
+                          F.greatest("_new", "_other").alias("item_b"))
+            .agg(F.count(F.lit(1)).alias("users")))
+
+
 def count_cooccurrence(spark: SparkSession, source: str, out_dir: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Stream ratings and keep item co-occurrence counts (distinct users holding both items,
     both directions) up to date.
 
-    The stream deduplicates ``(user, item)`` and joins it with itself on the user, a
-    stream-stream join that emits each pair of a user's items once, smaller id first, when its
-    later item arrives; reading adds the other direction. Each micro-batch's pairs are counted per ``(item_a, item_b)`` before they are
-    written, so the output grows with the distinct pairs a batch touches rather than with
-    users times pairs, and each batch is committed exactly once; the counts are the sums over
-    committed batches. Work per batch grows with the new items times their users' baskets."""
-    stream = read_stream(spark, source, RATING_SCHEMA, files_per_batch)
-    held = stream.select(rt.USER, rt.ITEM).dropDuplicates([rt.USER, rt.ITEM])
-    a = held.select(F.col(rt.USER).alias("_ua"), F.col(rt.ITEM).alias("item_a"))
-    b = held.select(F.col(rt.USER).alias("_ub"), F.col(rt.ITEM).alias("item_b"))
-    pairs = a.join(b, (F.col("_ua") == F.col("_ub")) & (F.col("item_a") < F.col("item_b")))
-    commit = committed_batch_writer(f"{out_dir}/increments")
+    Baskets are kept as a table, not as the state of a stream: each micro-batch writes the
+    ``(user, item)`` entries that no earlier batch had, then the pairs that they add, counted per
+    ``(item_a, item_b)``. Every batch looks only at what earlier batches committed, so a replayed
+    one gives the same rows and both tables take them once. The counts are the sums over all
+    batches."""
+    baskets, increments = f"{out_dir}/baskets", f"{out_dir}/increments"
+    keep_entries, keep_counts = committed_batch_writer(baskets), committed_batch_writer(increments)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
-        commit(counts, batch_id)
+        session = batch.sparkSession
+        held = read_committed(session, baskets, BASKET_SCHEMA, lambda b: b < batch_id)
+        keep_entries(rt.distinct_pairs(batch).join(held, [rt.USER, rt.ITEM], "left_anti"), batch_id)
+        new = read_committed(session, baskets, BASKET_SCHEMA, lambda b: b == batch_id)
+        keep_counts(new_pairs(held, new), batch_id)
 
-    run_until_caught_up(pairs.select("item_a", "item_b").writeStream.foreachBatch(handle),
+    stream = read_stream(spark, source, RATING_SCHEMA, files_per_batch)
+    run_until_caught_up(stream.select(rt.USER, rt.ITEM).writeStream.foreachBatch(handle),
                         f"{out_dir}/checkpoint", spark)
-    counts = (read_committed(spark, f"{out_dir}/increments", COUNT_SCHEMA)
+    counts = (read_committed(spark, increments, COUNT_SCHEMA)
               .groupBy("item_a", "item_b").agg(F.sum("users").alias("users")))
-    both = F.array(F.struct("item_a", "item_b"), F.struct(F.col("item_b").alias("item_a"),
-                                                          F.col("item_a").alias("item_b")))
-    return counts.select(F.explode(both).alias("pair"), "users").select("pair.*", "users")
+    return mirror(counts)
 
 
 def streaming_item_cooccurrence(spark: SparkSession, data_dir: str,

@@ -14,7 +14,7 @@ from reclab.sources.rating_lines import parse_rating_lines
 from reclab.streaming.common import committed_batch_writer, read_committed, read_sink
 from reclab.streaming.logins import (maintain_daily_logins, maintain_ip_lists,
                                      streaming_daily_logins, streaming_login_ip_lists)
-from reclab.streaming.ratings import (count_cooccurrence, ingest_rating_lines,
+from reclab.streaming.ratings import (count_cooccurrence, ingest_rating_lines, new_pairs,
                                       streaming_item_cooccurrence, streaming_rating_ingest)
 from reclab.operators.similarity import item_cooccurrence
 
@@ -59,6 +59,28 @@ def test_cooccurrence_stream_equals_batch(spark, scratch):
     assert sorted(result.collect()) == sorted(expected.collect())
 
 
+def test_pairs_of_new_entries_complete_the_counts(spark):
+    held = {(u, i) for u in range(6) for i in range(12) if (u * 7 + i * 5) % 3}
+    new = {(u, i) for u in range(8) for i in range(12)} - held - {(5, i) for i in range(12)}
+
+    def table(rows):
+        return spark.createDataFrame(sorted(rows), "user_id long, item_id long")
+
+    def counts(rows):
+        found = {}
+        for u, a in rows:
+            for v, b in rows:
+                if u == v and a < b:
+                    found[a, b] = found.get((a, b), 0) + 1
+        return found
+
+    before, after = counts(held), counts(held | new)
+    added = {pair: n - before.get(pair, 0) for pair, n in after.items() if n > before.get(pair, 0)}
+    for slice_rows in (5, 1000):
+        got = new_pairs(table(held), table(new), slice_rows).collect()
+        assert {(r["item_a"], r["item_b"]): r["users"] for r in got} == added
+
+
 def test_login_streams_equal_batch(spark, scratch):
     t = datetime.datetime(2024, 3, 1, 23, 30, tzinfo=datetime.timezone.utc)
     day = datetime.timedelta(days=1)
