@@ -1,8 +1,8 @@
-"""Jobs over timed plays: listening sessions and monthly charts."""
+"""Jobs over timed plays: listening sessions, monthly charts and retention."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reclab.operators.ranking import rank_in_ranges
@@ -12,6 +12,11 @@ from reclab.sources import tables
 SESSION_GAP = 1800  # seconds without a play after which the next one starts a new session
 
 
+def play_month() -> Column:
+    """The first day of the UTC month of a play."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.col(TS) / 86400).cast("int")), "month")
+
+
 def sessions(plays: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Cut each user's plays into sessions wherever more than ``gap`` seconds pass without one.
 
@@ -32,11 +37,38 @@ def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(tables.behaviors(spark, data_dir))
 
 
+def retention(plays: DataFrame) -> DataFrame:
+    """How many users of each cohort play in each later month: ``(cohort, months_after, listeners,
+    share)``.
+
+    A user's cohort is the UTC month of their first play. Every cohort has a row for each month
+    up to the last one with any play, also where none of its users played."""
+    months = plays.select(USER, play_month().alias("month")).distinct()
+    first = months.groupBy(USER).agg(F.min("month").alias("cohort"))
+    after = F.months_between("month", "cohort").cast("int").alias("months_after")
+    counts = (months.join(first, USER).groupBy("cohort", after)
+              .agg(F.count("*").alias("listeners")))
+    # One row for each month from here on.
+    last = plays.agg(F.max(play_month()).alias("last"))
+    sizes = counts.where("months_after = 0").select("cohort", F.col("listeners").alias("users"))
+    steps = F.sequence(F.lit(0), F.months_between("last", "cohort").cast("int"))
+    grid = sizes.join(F.broadcast(last)).select("cohort", "users",
+                                                F.explode(steps).alias("months_after"))
+    listeners = F.coalesce("listeners", F.lit(0))
+    return grid.join(counts, ["cohort", "months_after"], "left").select(
+        "cohort", "months_after", listeners.alias("listeners"),
+        (listeners / F.col("users")).alias("share"))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who began to play in the same month, and how many of them play in each later one."""
+    return retention(tables.behaviors(spark, data_dir))
+
+
 def monthly_charts(plays: DataFrame, k: int = 10) -> DataFrame:
     """Each UTC month's ``k`` items with most listeners, ties to the smaller id, and their rank
     among all items of the month before (null if nobody played them then)."""
-    month = F.trunc(F.date_from_unix_date(F.floor(F.col(TS) / 86400).cast("int")), "month")
-    listeners = (plays.select(month.alias("month"), ITEM, USER).distinct()
+    listeners = (plays.select(play_month().alias("month"), ITEM, USER).distinct()
                  .groupBy("month", ITEM).agg(F.count("*").alias("listeners")))
     ranked = rank_in_ranges(listeners, ["month"], [F.desc("listeners"), F.col(ITEM)])
     before = ranked.select(F.add_months("month", 1).alias("month"), ITEM,
@@ -63,6 +95,19 @@ SELECT user_id, session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS
        count(DISTINCT item_id) AS items
 FROM p JOIN n USING (user_id, ts) GROUP BY user_id, session_no"""
 
+LISTENER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE)
+                  AS month FROM behaviors),
+  f AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+  s AS (SELECT cohort, count(*) AS users FROM f GROUP BY cohort),
+  g AS (SELECT cohort, users, CAST(unnest(range(0, date_diff('month', cohort,
+               (SELECT max(month) FROM m)) + 1)) AS INTEGER) AS months_after FROM s),
+  c AS (SELECT cohort, date_diff('month', cohort, month) AS months_after, count(*) AS listeners
+        FROM m JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT cohort, months_after, coalesce(listeners, 0) AS listeners,
+       coalesce(listeners, 0) / users AS share
+FROM g LEFT JOIN c USING (cohort, months_after)"""
+
 MONTHLY_ITEM_CHARTS_SQL = """
 WITH l AS (SELECT CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month, item_id,
                   count(DISTINCT user_id) AS listeners

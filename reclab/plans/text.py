@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reclab.functions.text import (line_words, lower_tokens, space_tokens, text_lines,
                                    whitespace_runs_tokens)
 from reclab.operators.metrics import probability_of_one
-from reclab.operators.ranking import global_top_k
+from reclab.operators.ranking import global_top_k, top_k_per_key
 from reclab.operators.splits import fold_column
 from reclab.plans.reports import write_report
 from reclab.session import new_output_dir
@@ -81,6 +81,31 @@ def review_hashed_term_counts(spark: SparkSession, data_dir: str, slots: int = 1
                          entries["values"].alias("counts"))
 
 
+def item_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each item's reviews apart: ``(item_id, rank, word, occurrences,
+    score)``.
+
+    Words are runs of letters in the lower-cased texts. A word's score is its number of
+    occurrences in the item's reviews, weighted down by the share of items that use it; ties go to
+    the smaller word. Items without a word have no rows."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+    counts = (reviews.select("item_id", F.explode(words).alias("word"))
+              .groupBy("item_id", "word").agg(F.count("*").alias("occurrences")))
+    spread = counts.groupBy("word").agg(F.count("*").alias("items"))
+    # One row: the number of items with a word.
+    total = counts.agg(F.count_distinct("item_id").alias("all_items"))
+    score = F.col("occurrences") * F.log((F.col("all_items") + 1) / (F.col("items") + 1))
+    scored = (counts.join(spread, "word").join(F.broadcast(total))
+              .select("item_id", "word", "occurrences", F.bround(score, 8).alias("score")))
+    return top_k_per_key(scored, "item_id", [F.desc("score"), F.col("word")], k).select(
+        "item_id", "rank", "word", "occurrences", "score")
+
+
+def item_review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each item's reviews apart from those of other items."""
+    return item_keywords(tables.read_table(spark, data_dir, "reviews", "item_id", "text"))
+
+
 # --- SQL statements of the same results ---------------------------------------------------
 
 _REVIEW_LINES = """
@@ -173,3 +198,14 @@ def review_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     result = model.transform(docs).select("review_id", vector_to_array("_v").alias("vector"))
     result.write.parquet(f"{out}/documents")
     return spark.read.parquet(f"{out}/documents")
+
+ITEM_REVIEW_KEYWORDS_SQL = r"""
+WITH w AS (SELECT item_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS word FROM reviews),
+  c AS (SELECT item_id, word, count(*) AS occurrences FROM w GROUP BY 1, 2),
+  d AS (SELECT word, count(*) AS items FROM c GROUP BY 1),
+  s AS (SELECT item_id, word, occurrences, round_even(occurrences * ln(
+               ((SELECT count(DISTINCT item_id) FROM c) + 1) / (items + 1)), 8) AS score
+        FROM c JOIN d USING (word))
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, word) AS INTEGER)
+       AS rank, word, occurrences, score
+FROM s QUALIFY rank <= 10"""
