@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reclab.functions.udfs import register_title_longer_than
 from reclab.operators import ratings as rt
+from reclab.operators.effects import fair_scores
 from reclab.operators.ranking import ordinal_positions
 from reclab.session import new_output_dir
 from reclab.sources import tables
@@ -244,6 +245,11 @@ def merge_rating_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(merged, tables.table_path(out, "ratings"))
 
 
+def fair_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's score, corrected for how strictly the users who rated it rate in general."""
+    return fair_scores(rt.current_ratings(tables.ratings(spark, data_dir)))
+
+
 # --- SQL statements of the same results ---------------------------------------------------
 
 CURRENT_RATINGS_SQL = """
