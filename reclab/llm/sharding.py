@@ -15,6 +15,9 @@ from reclab.sources.tables import read_table
 
 #: Rows that a block of the first permutation holds on average.
 ROWS_PER_BLOCK = 4_000
+#: Most blocks, whatever the number of rows; the driver draws a line of the matrix for each. Larger
+#: blocks are sorted on disk if need be.
+MOST_BLOCKS = 4_096
 
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
@@ -75,7 +78,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> Data
               if "map<" not in kind and "variant" not in kind]
     rows = docs.withColumn("_key", F.xxhash64(F.lit(seed), *hashed))
     keys = checkpointed(rows.select("_key"))
-    n_blocks = max(1, -(-keys.count() // ROWS_PER_BLOCK))
+    n_blocks = min(MOST_BLOCKS, max(1, -(-keys.count() // ROWS_PER_BLOCK)))
     block = F.pmod("_key", F.lit(n_blocks)).alias("_block")
     counts = {r["_block"]: r["count"] for r in keys.groupBy(block).count().toLocalIterator()}
     blocks = [counts.get(b, 0) for b in range(n_blocks)]

@@ -47,7 +47,7 @@ class Record:
 
 def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                 html_col: str = "html", revisit_bytes: int = 1000,
-                records_per_file: int = 5000) -> None:
+                records_per_file: int = 5000, archive_bytes: int = 512 << 20) -> None:
     """Write each row as one WARC record to new archives in the folder ``path``.
 
     Of rows with equal payloads of at least ``revisit_bytes``, that with the largest id becomes
@@ -55,6 +55,10 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     rows become responses. If the largest id itself is repeated, each of its rows is a response.
     Null payloads count as empty, a null id is written as an empty one, and a missing URL is left
     out. Spark writes the files, so any file system it knows will do.
+
+    An archive holds ``records_per_file`` records at most, and about ``archive_bytes`` of payloads
+    unless one alone is larger. Longer pages therefore go to archives of their own with fewer
+    records each. An empty table gives a folder without records.
     """
     payload = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
@@ -90,8 +94,13 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     ]
     # The writer ends each value with one line break, which completes the record.
     value = F.concat(F.concat_ws(CRLF, *lines), F.lit(CRLF * 2), block, F.lit(CRLF))
-    (rows.select(value.alias("value")).write.option("lineSep", CRLF)
-     .option("maxRecordsPerFile", records_per_file).text(path))
+    longest = pages.agg(F.max(F.octet_length(html_col))).first()[0] or 0
+    above, up_to, mode = -1, archive_bytes // records_per_file, "error"
+    while above < longest:
+        (rows.where(F.col("n").between(above + 1, up_to)).select(value.alias("value"))
+         .write.mode(mode).option("lineSep", CRLF)
+         .option("maxRecordsPerFile", max(1, archive_bytes // max(1, up_to))).text(path))
+        above, up_to, mode = up_to, max(1, up_to) * 8, "append"
 
 
 # ---------------------------------------------------------------------------------- reading

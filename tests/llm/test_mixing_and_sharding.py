@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from reclab.llm.mixing import mix_sources, take_mixture
+from reclab.llm import sharding
 from reclab.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
 from tests.llm.rows import documents, frame
 
@@ -64,6 +65,14 @@ def test_shards_are_equal_and_complete(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_with_the_most_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_BLOCK", 10)
+    monkeypatch.setattr(sharding, "MOST_BLOCKS", 3)
+    found = shuffle_into_shards(spark.range(500), shards=4).collect()
+    assert Counter(r["shard"] for r in found) == {s: 125 for s in range(4)}
+    assert len({r["id"] for r in found}) == len({(r["shard"], r["slot"]) for r in found}) == 500
+
+
 def test_matrix_has_exact_margins_and_the_right_mean():
     blocks, shards = [50, 0, 7, 943], [500, 300, 200]
     drawn = np.array([communication_matrix(blocks, shards, seed) for seed in range(300)])

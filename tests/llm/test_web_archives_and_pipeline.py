@@ -74,6 +74,19 @@ def test_pages_come_back_with_revisits(spark, scratch):
         assert revisit or bytes(r["payload"]) == body
 
 
+def test_archives_are_bounded_by_bytes(spark, scratch):
+    pages = [(i, None, chr(97 + i % 26) * n) for i, n in enumerate([0, 5, 90, 99, 101] * 20 + [2000, 7000])]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    write_pages(table, f"{scratch}/w", records_per_file=10, archive_bytes=1000)
+    held = {}
+    for r in read_archives(spark, f"{scratch}/w").collect():
+        held.setdefault(r["archive"], []).append(r["payload_bytes"])
+    assert sorted(n for sizes in held.values() for n in sizes) == sorted(len(p[2]) for p in pages)
+    assert all(len(s) <= 10 and (len(s) == 1 or sum(s) <= 1000) for s in held.values())
+    write_pages(table.limit(0), f"{scratch}/none")
+    assert read_archives(spark, f"{scratch}/none").count() == 0
+
+
 def test_pipeline_stages(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
     columns, before = docs.columns, docs.count()
