@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, Tokenizer, Word2Vec
+from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,11 @@ from reclab.functions.text import (line_words, lower_tokens, space_tokens, text_
 from reclab.operators.metrics import probability_of_one
 from reclab.operators.ranking import global_top_k, top_k_per_key
 from reclab.operators.splits import fold_column
+from reclab.operators.word_vectors import mean_vectors, word_vectors
 from reclab.plans.reports import write_report
 from reclab.session import new_output_dir
 from reclab.sources import tables
+from reclab.sources.text_files import write_table
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +149,17 @@ SELECT token, count(*) AS n FROM (
   FROM reviews WHERE text IS NOT NULL)
 GROUP BY token ORDER BY token"""
 
+ITEM_REVIEW_KEYWORDS_SQL = r"""
+WITH w AS (SELECT item_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS word FROM reviews),
+  c AS (SELECT item_id, word, count(*) AS occurrences FROM w GROUP BY 1, 2),
+  d AS (SELECT word, count(*) AS items FROM c GROUP BY 1),
+  s AS (SELECT item_id, word, occurrences, round_even(occurrences * ln(
+               ((SELECT count(DISTINCT item_id) FROM c) + 1) / (items + 1)), 8) AS score
+        FROM c JOIN d USING (word))
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, word) AS INTEGER)
+       AS rank, word, occurrences, score
+FROM s QUALIFY rank <= 10"""
+
 
 # --- Models over review text -------------------------------------------------------------
 
@@ -187,25 +200,6 @@ def review_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     kept); each review gets the mean of its tokens' vectors, repeats counted, zeros when it
     has no token. The learned word table is written beside the result."""
     docs = _reviews(spark, data_dir).select("review_id", space_tokens(F.col("text")).alias("tokens"))
-    # Long reviews are kept whole as one sentence (no chunking at 1000 tokens), and training is
-    # spread over partitions of bounded size.
-    model = Word2Vec(vectorSize=size, minCount=0, inputCol="tokens", outputCol="_v", seed=12345,
-                     maxSentenceLength=1_000_000,
-                     numPartitions=docs.count() // 50_000 + 1).fit(docs)
     out = out_dir or new_output_dir(spark, "review_word_vectors")
-    model.getVectors().select("word", vector_to_array("vector").alias("vector")).write.parquet(
-        f"{out}/words")
-    result = model.transform(docs).select("review_id", vector_to_array("_v").alias("vector"))
-    result.write.parquet(f"{out}/documents")
-    return spark.read.parquet(f"{out}/documents")
-
-ITEM_REVIEW_KEYWORDS_SQL = r"""
-WITH w AS (SELECT item_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS word FROM reviews),
-  c AS (SELECT item_id, word, count(*) AS occurrences FROM w GROUP BY 1, 2),
-  d AS (SELECT word, count(*) AS items FROM c GROUP BY 1),
-  s AS (SELECT item_id, word, occurrences, round_even(occurrences * ln(
-               ((SELECT count(DISTINCT item_id) FROM c) + 1) / (items + 1)), 8) AS score
-        FROM c JOIN d USING (word))
-SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, word) AS INTEGER)
-       AS rank, word, occurrences, score
-FROM s QUALIFY rank <= 10"""
+    words = write_table(word_vectors(docs, size), f"{out}/words")
+    return write_table(mean_vectors(docs, words, "review_id", size), f"{out}/documents")

@@ -1,4 +1,4 @@
-"""Association rules, fair item scores, running totals and streamed sample scores against direct
+"""Association rules, fair item scores, running totals, word vectors and streamed sample scores against direct
 calculations on small tables made up here."""
 
 import os
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reclab.operators.effects import fair_scores
 from reclab.operators.ranking import totals_before
+from reclab.operators.word_vectors import context_strengths, mean_vectors, word_vectors
 from reclab.plans.baskets import association_rules, frequent_item_sets
 from reclab.sources.delivered_lines import parse_sample_lines
 from reclab.streaming.samples import saved_classifier, score_delivered_samples, score_samples
@@ -109,3 +110,40 @@ def test_streamed_samples_are_scored_once_with_the_saved_model(spark, scratch):
     assert {(r[0], r[1]): r[3] for r in scores.collect()} == {
         ("points/a", 1): 0.0, ("vectors/b", 1): 1.0, ("vectors/b", 2): 1.0, ("classes/c", 1): 0.0}
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_context_strengths_count_words_near_each_other(spark):
+    texts = [["a", "b", "a", "c"], ["b", "b"], ["c"], []]
+    counts = {}
+    for text in texts:
+        for i, a in enumerate(text):
+            for b in text[i + 1:i + 3]:
+                for pair in {(a, b), (b, a)}:
+                    counts[pair] = counts.get(pair, 0) + 1
+    sizes = {w: sum(n for (a, _), n in counts.items() if a == w) for w in "abc"}
+    expected = {pair: np.log(n * sum(sizes.values()) / (sizes[pair[0]] * sizes[pair[1]]))
+                for pair, n in counts.items()}
+    docs = spark.createDataFrame([(t,) for t in texts], "tokens array<string>")
+    got = {(r["word"], r["context"]): r["strength"] for r in context_strengths(docs, 2).collect()}
+    assert got == pytest.approx({pair: s for pair, s in expected.items() if s > 0})
+
+
+def test_words_of_one_topic_get_similar_vectors(spark):
+    rng = np.random.default_rng(3)
+    rows = [(n, [f"{n % 2}-{w}" for w in rng.integers(0, 8, 12)]) for n in range(120)]
+    docs = spark.createDataFrame(rows + [(120, ["alone"]), (121, [])], "id long, tokens array<string>")
+    table = word_vectors(docs)
+    words = {r["word"]: np.array(r["vector"]) for r in table.collect()}
+    assert len(words) == 17 and not words["alone"].any()
+
+    def cosine(a, b):
+        return words[a] @ words[b] / np.linalg.norm(words[a]) / np.linalg.norm(words[b])
+
+    same = [cosine(f"{t}-{a}", f"{t}-{b}") for t in (0, 1) for a in range(8) for b in range(a)]
+    other = [cosine(f"0-{a}", f"1-{b}") for a in range(8) for b in range(8)]
+    assert np.mean(same) > np.mean(other) + 0.5
+    means = {r["id"]: r["vector"] for r in mean_vectors(docs, table, "id").collect()}
+    assert len(means) == 122 and means[121] == [0.0, 0.0, 0.0]
+    assert np.allclose(means[5], np.mean([words[w] for w in rows[5][1]], axis=0))
+    assert word_vectors(docs.where("id > 119")).collect()[0]["vector"] == [0.0, 0.0, 0.0]
+    assert word_vectors(docs.limit(0)).collect() == []
