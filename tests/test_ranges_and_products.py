@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reclab.operators import inner_products
 from reclab.operators.ranking import rank_in_ranges
+from reclab.operators.recommend import recommend_items
 
 
 @pytest.mark.parametrize("ranges", [1, 7])
@@ -66,3 +67,17 @@ def test_few_items_are_looked_at(spark):
     none = np.empty(0, np.int64)
     rows, found, _ = part.search(np.array([[1.0, 0.0]]), (none, none), (none, none, np.empty(0)), 10)
     assert found.tolist() == list(range(10)) and set(rows) == {0}
+
+
+def test_recommendations_do_not_depend_on_the_size_of_the_lists(spark):
+    rng = np.random.default_rng(4)
+    history = spark.createDataFrame(
+        [(u, int(i), float(rng.integers(1, 6))) for u in range(20) for i in rng.choice(30, 5, False)],
+        "user_id long, item_id long, rating double")
+    # Item 0 is on every list.
+    lists = spark.createDataFrame(
+        [(a, int(b), float(rng.integers(1, 5)) / 8) for a in range(1, 30)
+         for b in {0, *rng.choice(30, 6, False)} - {a}],
+        "item_id long, neighbor_id long, sim double")
+    small = recommend_items(history, lists, history, 10, neighbors_bound=1000).collect()
+    assert small and sorted(small) == sorted(recommend_items(history, lists, history, 10).collect())
