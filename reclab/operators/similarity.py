@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reclab.operators.heavy_baskets import heavy_pairs
 from reclab.operators.joins import broadcast_if_bounded
 from reclab.operators.ranking import rank_in_ranges, top_k_per_key
 from reclab.operators.ratings import ITEM, RATING, TS, USER, distinct_pairs, users_with_size
@@ -39,7 +40,7 @@ def mirror(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> DataFrame:
         F.col(f"_o.{a}").alias(a), F.col(f"_o.{b}").alias(b), *rest)
 
 
-HOT_USER_ROWS = 10_000  # users holding more rows than this are paired in slices
+HOT_USER_ROWS = 10_000  # users holding more rows than this are paired apart from the others
 
 
 def user_slices(rows: DataFrame, user: str = USER, slice_rows: int = HOT_USER_ROWS
@@ -69,30 +70,28 @@ def in_slices(cut: DataFrame, repeated: DataFrame, key: str, by: str, slices: Da
 
 
 def pair_statistics(rows: DataFrame, value: str | None = None, user: str = USER,
-                    item: str = ITEM, slices: DataFrame | None = None) -> DataFrame:
+                    item: str = ITEM, heavy: DataFrame | None = None) -> DataFrame:
     """``(item_a, item_b, c[, dot])`` for ``item_a < item_b`` held by a common user.
 
     ``c`` counts common users. With ``value`` the rows must be unique per ``(user, item)`` and
     ``dot`` is the sum over common users of the product of the two values.
 
-    ``slices`` (from ``user_slices``) names heavy users and their slice counts: the left side
-    of such a user's self-join is cut into slices by item hash and the right side is repeated
-    once per slice, so one heavy user's quadratic pair work is spread over many join keys (and
-    tasks) instead of one. Every pair is still produced exactly once per user. Without
-    ``slices`` the plan is the plain self-join."""
+    ``heavy`` (from ``user_slices``) names users with very large baskets. Their pairs come from
+    products of matrix blocks, those of all other users from a self-join, and both are added up
+    in one aggregation. Without ``heavy`` the plan is the plain self-join."""
+    light = rows if heavy is None else rows.join(heavy, user, "left_anti")
     extra_a = [F.col(value).alias("_va")] if value else []
     extra_b = [F.col(value).alias("_vb")] if value else []
-    left = rows.select(F.col(user).alias("_u"), F.col(item).alias("item_a"), *extra_a)
-    right = rows.select(F.col(user).alias("_u"), F.col(item).alias("item_b"), *extra_b)
-    keys = ["_u"]
-    if slices is not None:
-        left, right = in_slices(left, right, "_u", "item_a", slices.withColumnRenamed(user, "_u"))
-        keys.append("_slice")
-    joined = left.join(right, keys).where(F.col("item_a") < F.col("item_b"))
-    aggs = [F.count(F.lit(1)).alias("c")]
-    if value:
-        aggs.append(F.sum(F.col("_va") * F.col("_vb")).alias("dot"))
-    return joined.groupBy("item_a", "item_b").agg(*aggs)
+    left = light.select(F.col(user).alias("_u"), F.col(item).alias("item_a"), *extra_a)
+    right = light.select(F.col(user).alias("_u"), F.col(item).alias("item_b"), *extra_b)
+    joined = left.join(right, "_u").where(F.col("item_a") < F.col("item_b")).select(
+        "item_a", "item_b", F.lit(1).cast("long").alias("c"),
+        *([(F.col("_va") * F.col("_vb")).alias("dot")] if value else []))
+    if heavy is not None:
+        products = heavy_pairs(rows.join(heavy, user, "left_semi"), user, item, value)
+        joined = joined.unionByName(products.select(joined.columns))
+    return joined.groupBy("item_a", "item_b").agg(
+        *(F.sum(name).alias(name) for name in joined.columns[2:]))
 
 
 def active_baskets(ratings: DataFrame, lower: int | None = 2, upper: int | None = 50) -> DataFrame:
@@ -117,7 +116,7 @@ def item_cooccurrence(ratings: DataFrame, lower: int | None = 2,
                       upper: int | None = 50) -> DataFrame:
     """``(item_a, item_b, users)`` in both directions, no diagonal."""
     stats = pair_statistics(active_baskets(ratings, lower, upper),
-                            slices=None if upper is not None else user_slices(ratings))
+                            heavy=None if upper is not None else user_slices(ratings))
     return mirror(stats.select("item_a", "item_b", F.col("c").alias("users")))
 
 
@@ -133,7 +132,7 @@ def smoothed_jaccard(ratings: DataFrame, lower: int | None = 2, upper: int | Non
 
     ``f`` and ``c`` count users holding ``lower..upper`` distinct items (no bound when None)."""
     baskets = active_baskets(ratings, lower, upper)
-    stats = pair_statistics(baskets, slices=None if upper is not None else user_slices(ratings))
+    stats = pair_statistics(baskets, heavy=None if upper is not None else user_slices(ratings))
     scored = _with_sizes(stats, audience_sizes(baskets), "users")
     sim = F.col("c") / (F.col("_fa") + F.col("_fb") - F.col("c") + F.lit(smoothing))
     return mirror(scored.select("item_a", "item_b", sim.cast("double").alias("sim")))
@@ -150,7 +149,7 @@ def jaccard_matrix(ratings: DataFrame, item_range: tuple[int | None, int | None]
         keep = users_with_size(baskets, item_range[0], item_range[1], user=ITEM, size_of=USER,
                                distinct=True)
         baskets = baskets.join(keep, ITEM, "left_semi")
-    stats = pair_statistics(baskets, slices=user_slices(ratings))
+    stats = pair_statistics(baskets, heavy=user_slices(ratings))
     scored = _with_sizes(stats, audience_sizes(baskets), "users")
     sim = F.col("c") / (F.col("_fa") + F.col("_fb") - F.col("c"))
     return mirror(scored.select("item_a", "item_b", sim.cast("double").alias("sim")))
@@ -231,7 +230,7 @@ def item_cosine(current: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     for finding heavy users."""
     norms = current.groupBy(ITEM).agg(F.sqrt(F.sum(F.col(RATING) * F.col(RATING))).alias("norm"))
     stats = pair_statistics(current, value=RATING,
-                            slices=user_slices(raw if raw is not None else current))
+                            heavy=user_slices(raw if raw is not None else current))
     scored = _with_sizes(stats, norms, "norm")
     sim = F.least(F.lit(1.0), F.col("dot") / (F.col("_fa") * F.col("_fb")))
     return mirror(scored.where(F.col("dot") != 0).select("item_a", "item_b", sim.alias("sim")))

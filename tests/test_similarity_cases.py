@@ -4,11 +4,13 @@ against brute-force set arithmetic on random inputs. All inputs are made up for
 import itertools
 import math
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from reclab.operators import similarity as sm
+from reclab.operators.heavy_baskets import heavy_pairs
 from reclab.operators.ratings import current_ratings
 from reclab.operators.recommend import recommend_items
 from reclab.plans.recommendation import neighbor_lists
@@ -145,16 +147,19 @@ def test_symmetrize_is_idempotent(spark):
         (4, 1, 0.2), (1, 4, 0.2)}
 
 
-def test_sliced_pairs_equal_plain_pairs(spark):
+@pytest.mark.parametrize("value", [None, "rating"])
+def test_pairs_of_heavy_users_equal_plain_pairs(spark, monkeypatch, value):
+    monkeypatch.setattr(sm, "heavy_pairs", partial(heavy_pairs, block_items=30, block_users=4))
     rnd = random.Random(9)
     rows = [(0, i) for i in range(120)] + [(u, rnd.randrange(120)) for u in range(1, 60)
-                                            for _ in range(4)]
-    df = spark.createDataFrame(rows, "user_id long, item_id long").distinct()
-    plain = sm.pair_statistics(df).collect()
-    sliced = sm.pair_statistics(df, slices=sm.user_slices(df, "user_id", 7)).collect()
-    assert sorted(plain) == sorted(sliced)
-    heavy = sm.user_slices(df, "user_id", 7).collect()
-    assert [(r.user_id, r._slices) for r in heavy] == [(0, 18)]
+                                            for _ in range(u % 12)] + [(None, 1), (None, 2), (0, None)]
+    df = spark.createDataFrame([(*r, rnd.randint(1, 10) / 2) for r in sorted(set(rows), key=str)],
+                               "user_id long, item_id long, rating double")
+    plain = sm.pair_statistics(df, value).collect()
+    apart = sm.pair_statistics(df, value, heavy=sm.user_slices(df, "user_id", 7)).collect()
+    assert sorted(plain) == sorted(apart)
+    heavy = {r.user_id: r._slices for r in sm.user_slices(df, "user_id", 7).collect()}
+    assert heavy[0] == 18 and len(heavy) > 5
     assert sm.user_slices(df, "user_id", 1000) is None
 
 
