@@ -25,6 +25,7 @@ from reclab.operators.ranking import top_k_per_key
 from reclab.operators.ratings import ITEM, RATING, USER, distinct_pairs
 from reclab.operators.similarity import best_first, mirror, pair_statistics, user_slices
 from reclab.operators.splits import uniform_from_key
+from reclab.session import checkpointed
 
 
 def sampled_cosine(current: DataFrame, threshold: float = 0.5, seed: int = 12345,
@@ -54,29 +55,33 @@ def minhash_signatures(baskets: DataFrame, hashes: int, seed: int) -> DataFrame:
 def minhash_neighbors(interactions: DataFrame, k: int = 10, hashes: int = 64, bands: int = 32,
                       seed: int = 12345) -> DataFrame:
     """Each item's ``k`` best neighbours ``(item_id, rank, neighbor_id, sim)`` by estimated
-    Jaccard of audiences, among items agreeing with it on at least one band of minima."""
+    Jaccard of audiences, among items agreeing with it on at least one band of minima.
+
+    Items whose minima are all equal, such as the many items that only one busy user holds, are
+    compared as one. Ties go to the smaller id, so no list needs more than the ``k + 1`` smallest
+    of them (one may be the item itself)."""
     if hashes % bands:
         raise ValueError("hashes must be a multiple of bands")
-    rows = hashes // bands
-    sigs = minhash_signatures(distinct_pairs(interactions), hashes, seed)
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"m{j}") for j in range(b * rows, (b + 1) * rows)]).alias("key"))
-        for b in range(bands)])
-    buckets = sigs.select(ITEM, F.explode(band_keys).alias("_b")).select(
-        ITEM, "_b.band", "_b.key")
-    left = buckets.select(F.col(ITEM).alias("item_a"), "band", "key")
-    right = buckets.select(F.col(ITEM).alias("item_b"), "band", "key")
-    candidates = (left.join(right, ["band", "key"]).where(F.col("item_a") < F.col("item_b"))
-                  .select("item_a", "item_b").distinct())
-    arr = F.array(*[F.col(f"m{j}") for j in range(hashes)])
-    sa = sigs.select(F.col(ITEM).alias("item_a"), arr.alias("_sa"))
-    sb = sigs.select(F.col(ITEM).alias("item_b"), arr.alias("_sb"))
-    agree = F.aggregate(F.zip_with("_sa", "_sb", lambda x, y: F.when(x == y, 1).otherwise(0)),
-                        F.lit(0), lambda acc, v: acc + v)
-    scored = candidates.join(sa, "item_a").join(sb, "item_b").select(
-        "item_a", "item_b", (agree / F.lit(float(hashes))).alias("sim"))
-    both = mirror(scored).select(F.col("item_a").alias("item_id"),
-                                 F.col("item_b").alias("neighbor_id"), "sim")
-    return top_k_per_key(both, "item_id", best_first(), k).select(
+    width = hashes // bands
+    minima = [f"m{j}" for j in range(hashes)]
+    items = checkpointed(minhash_signatures(distinct_pairs(interactions), hashes, seed).select(
+        F.col(ITEM).alias("item_id"), F.xxhash64(*minima).alias("kind"),
+        F.array(*minima).alias("minima")))
+    kinds = items.groupBy("kind").agg(F.first("minima").alias("minima"))
+    keys = F.array(*[F.xxhash64(F.lit(b), *[F.col("minima")[j] for j in range(b * width, (b + 1) * width)])
+                     for b in range(bands)])
+    banded = kinds.select("kind", F.explode(keys).alias("band"))
+    candidates = (banded.withColumnRenamed("kind", "a").join(banded.withColumnRenamed("kind", "b"), "band")
+                  .where("a < b").select("a", "b").distinct())
+    agree = F.size(F.filter(F.zip_with("_ma", "_mb", lambda x, y: x == y), lambda same: same))
+    scored = (candidates.join(kinds.select(F.col("kind").alias("a"), F.col("minima").alias("_ma")), "a")
+              .join(kinds.select(F.col("kind").alias("b"), F.col("minima").alias("_mb")), "b")
+              .select("a", "b", (agree / F.lit(float(hashes))).alias("sim")))
+    itself = kinds.select(F.col("kind").alias("a"), F.col("kind").alias("b"), F.lit(1.0).alias("sim"))
+    lowest = top_k_per_key(items.select(F.col("kind").alias("b"), F.col("item_id").alias("neighbor_id")),
+                           "b", [F.col("neighbor_id").asc()], k + 1).drop("rank")
+    lists = top_k_per_key(mirror(scored, "a", "b").unionByName(itself).join(lowest, "b"),
+                          "a", best_first(), k + 1).select(F.col("a").alias("kind"), "neighbor_id", "sim")
+    others = items.select("item_id", "kind").join(lists, "kind").where("item_id <> neighbor_id")
+    return top_k_per_key(others, "item_id", best_first(), k).select(
         "item_id", "rank", "neighbor_id", "sim")

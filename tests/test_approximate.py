@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reclab.operators.approximate import minhash_neighbors, sampled_cosine
+from reclab.operators.approximate import minhash_neighbors, minhash_signatures, sampled_cosine
 from reclab.operators.ratings import current_ratings
 from reclab.operators.similarity import item_cosine, jaccard_matrix
 
@@ -44,3 +44,19 @@ def test_minhash_finds_planted_neighbours(planted):
     assert both.est.notna().mean() >= 0.95
     hit = both[both.est.notna()]
     assert ((hit.est - hit.sim).abs() <= 0.2).all()
+
+
+def test_minhash_lists_match_all_signature_pairs(spark):
+    """Fifty items share the one user who holds them; the lists must be the same as from comparing
+    every two signatures."""
+    rnd = random.Random(4)
+    rows = {(0, i) for i in range(100, 150)} | {(rnd.randrange(1, 12), rnd.randrange(60)) for _ in range(250)}
+    df = spark.createDataFrame(sorted(rows), "user_id long, item_id long")
+    minima = {r[0]: r[1:] for r in minhash_signatures(df, 8, 12345).collect()}
+    expected = set()
+    for item, own in minima.items():
+        agree = {other: [x == y for x, y in zip(own, theirs)] for other, theirs in minima.items()}
+        near = sorted((-sum(same) / 8, other) for other, same in agree.items() if other != item
+                      and any(same[b] and same[b + 1] for b in range(0, 8, 2)))
+        expected |= {(item, rank, other, -sim) for rank, (sim, other) in enumerate(near[:5], 1)}
+    assert {tuple(r) for r in minhash_neighbors(df, k=5, hashes=8, bands=4).collect()} == expected
