@@ -163,6 +163,15 @@ def test_pairs_of_heavy_users_equal_plain_pairs(spark, monkeypatch, value):
     assert sm.user_slices(df, "user_id", 1000) is None
 
 
+def test_similarities_with_heavy_users_equal_plain_ones(spark, monkeypatch):
+    df = spark.createDataFrame(sorted({(u, i): (u, i, r) for u, i, r in _random_ratings(5)}.values()),
+                               "user_id long, item_id long, rating double")
+    plain = [as_dict(measure(df)) for measure in (sm.jaccard_matrix, sm.item_cosine)]
+    monkeypatch.setattr(sm, "user_slices", partial(sm.user_slices, slice_rows=5))
+    apart = [as_dict(measure(df)) for measure in (sm.jaccard_matrix, sm.item_cosine)]
+    assert all(plain) and apart == [pytest.approx(scores) for scores in plain]
+
+
 def test_user_cosine_with_hot_items_in_slices(spark):
     rng = random.Random(3)
     schema = "user_id long, item_id long, rating double"
