@@ -182,3 +182,24 @@ def test_user_cosine_with_hot_items_in_slices(spark):
                          for r in sm.user_cosine(probes, users, slice_rows=rows).collect())
                   for rows in (10_000, 20))
     assert whole == cut and len(cut) == 600
+
+
+def test_user_cosine_sums_terms_where_the_user_lies(spark):
+    rng = random.Random(4)
+    schema = "user_id long, item_id long, rating double"
+    users = spark.createDataFrame(sorted({(u, i): (u, i, float(rng.randint(1, 5))) for u in range(100)
+                                          for i in [1, rng.randint(2, 9)]}.values()), schema)
+    probes = spark.createDataFrame([(900 + p, i, float(i)) for p in range(3) for i in (1, 2 + p)], schema)
+
+    def rows(found):
+        return sorted((r["newcomer_id"], r["user_id"], round(r["sim"], 12), r["common"])
+                      for r in found.collect())
+
+    near = sm.user_cosine(probes, users, terms_per_part=20)
+    assert "hashpartitioning(newcomer_id#" not in near._jdf.queryExecution().toString()
+    spark.conf.set("spark.reclab.broadcastMaxRows", "1")
+    try:
+        joined = [rows(sm.user_cosine(probes, users, slice_rows=n)) for n in (10_000, 20)]
+    finally:
+        spark.conf.unset("spark.reclab.broadcastMaxRows")
+    assert joined == [rows(near)] * 2 and len(joined[0]) == 300
