@@ -1,5 +1,7 @@
 """Ranking in ranges and the search for largest inner products, against plain versions."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +83,15 @@ def test_recommendations_do_not_depend_on_the_size_of_the_lists(spark):
         "item_id long, neighbor_id long, sim double")
     small = recommend_items(history, lists, history, 10, neighbors_bound=1000).collect()
     assert small and sorted(small) == sorted(recommend_items(history, lists, history, 10).collect())
+
+
+def test_terms_of_recommendations_stay_with_their_user(spark):
+    history = spark.createDataFrame([(1, 10, 4.0), (1, 10, 1.0), (1, 20, None), (2, 20, 2.0)],
+                                    "user_id long, item_id long, rating double")
+    lists = spark.createDataFrame([(10, 20, 0.5), (10, 30, 0.25), (20, 10, 0.5), (20, 40, 0.125)],
+                                  "item_id long, neighbor_id long, sim double")
+    for bound in (4, None):
+        found = recommend_items(history, lists, history, 10, neighbors_bound=bound)
+        assert not re.search(r"hashpartitioning\(user_id#\d+L?, _cand", found._jdf.queryExecution().toString())
+        assert sorted(map(tuple, found.collect())) == [
+            (1, 1, 30, 1.25, 10, 0.25), (2, 1, 10, 1.0, 20, 0.5), (2, 2, 40, 0.25, 20, 0.125)]
