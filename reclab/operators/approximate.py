@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from reclab.operators.ranking import top_k_per_key
 from reclab.operators.ratings import ITEM, RATING, USER, distinct_pairs
-from reclab.operators.similarity import best_first, mirror, pair_statistics, user_slices
+from reclab.operators.similarity import (best_first, mirror, pair_parts, pair_statistics,
+                                         user_slices)
 from reclab.operators.splits import uniform_from_key
 from reclab.session import checkpointed
 
@@ -41,7 +42,8 @@ def sampled_cosine(current: DataFrame, threshold: float = 0.5, seed: int = 12345
     scale = F.least(F.lit(root_g), F.col("_n"))
     sampled = (current.join(norms, ITEM).where((F.col("_n") > 0) & (draw < keep))
                .select(USER, ITEM, (F.col(RATING) / scale).alias("_w")))
-    stats = pair_statistics(sampled, value="_w", heavy=user_slices(current))
+    stats = pair_statistics(sampled, value="_w", heavy=user_slices(current), parts=pair_parts(sampled),
+                            items=n_items)
     return mirror(stats.where(F.col("dot") != 0).select("item_a", "item_b",
                                                         F.col("dot").alias("sim")))
 

@@ -203,3 +203,10 @@ def test_user_cosine_sums_terms_where_the_user_lies(spark):
     finally:
         spark.conf.unset("spark.reclab.broadcastMaxRows")
     assert joined == [rows(near)] * 2 and len(joined[0]) == 300
+
+
+def test_pairs_are_added_up_where_they_are_made(spark, ratings):
+    current = current_ratings(ratings.withColumn("ts", F.lit(1)))
+    for found in (sm.item_cooccurrence(ratings), sm.jaccard_matrix(ratings), sm.item_cosine(current)):
+        assert "hashpartitioning(item_a#" not in found._jdf.queryExecution().toString()
+        assert found.count() == 8
