@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reclab.operators.joins import broadcast_if_bounded
 from reclab.operators.ratings import ITEM, RATING, TS, USER, current_ratings
 from reclab.plans.ratings import CURRENT_RATINGS_SQL
 from reclab.sources import tables
@@ -21,8 +22,10 @@ def genre_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     named = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda g: g != ""))
     genres = F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(NO_GENRE)))
     year = F.year(F.date_from_unix_date(F.floor(F.col(TS) / 86400).cast("int")))
+    movies = tables.movies(spark, data_dir).select(ITEM, genres.alias("genres"))
+    # Broadcast, unless they are many, so that no task sorts all ratings of a popular item.
     rated = (current_ratings(tables.ratings(spark, data_dir))
-             .join(tables.movies(spark, data_dir).select(ITEM, genres.alias("genres")), ITEM)
+             .join(broadcast_if_bounded(movies, movies.count()), ITEM)
              .select(USER, RATING, "genres", year.alias("year")))
     totals = [F.count("*").alias("ratings"), F.count_distinct(USER).alias("users"),
               F.avg(RATING).alias("mean_rating")]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reclab.operators import similarity as sm
 from reclab.operators.heavy_baskets import heavy_pairs
-from reclab.operators.ratings import current_ratings
+from reclab.operators.ratings import current_ratings, filter_item_support
 from reclab.operators.recommend import recommend_items
+from reclab.plans.genres import genre_rating_report
 from reclab.plans.recommendation import neighbor_lists
 
 RATINGS = [(1, 10, 5.0), (1, 20, 3.0), (1, 30, 4.0), (2, 10, 4.0), (2, 20, 2.0), (3, 20, 5.0),
@@ -210,3 +211,20 @@ def test_pairs_are_added_up_where_they_are_made(spark, ratings):
     for found in (sm.item_cooccurrence(ratings), sm.jaccard_matrix(ratings), sm.item_cosine(current)):
         assert "hashpartitioning(item_a#" not in found._jdf.queryExecution().toString()
         assert found.count() == 8
+
+
+def test_rows_of_popular_items_are_not_sorted(spark, ratings, scratch):
+    ratings.withColumn("ts", F.lit(0)).write.parquet(f"{scratch}/ratings.parquet")
+    spark.createDataFrame([(10, "A", "x|y"), (20, "B", "")], "item_id long, title string, genres string"
+                          ).write.parquet(f"{scratch}/movies.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few, report = filter_item_support(ratings, 1, 2), genre_rating_report(spark, scratch)
+        for found in (few, report):
+            assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+        assert sorted(r.item_id for r in few.collect()) == [30, 40]
+        assert {(r.genre, r.ratings) for r in report.collect()} == {
+            ("x", 3), ("y", 3), ("(no genres listed)", 3), (None, 6)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
