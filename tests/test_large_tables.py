@@ -1,8 +1,12 @@
 """What keeps jobs within memory and disk on large tables, tried on small made-up ones."""
 
+import threading
+import time
+
 from pyspark.ml.recommendation import ALS
 
 from reclab.operators import factorization as fz
+from reclab.plans import als
 
 
 def test_factors_sent_in_earlier_iterations_leave_the_disk(spark, monkeypatch):
@@ -13,3 +17,23 @@ def test_factors_sent_in_earlier_iterations_leave_the_disk(spark, monkeypatch):
                                   "user_id int, item_id int, rating double")
     fz.fit_als(train, rank=2, iterations=3)
     assert intervals == [2]
+
+
+def test_large_models_are_fitted_one_by_one(spark, monkeypatch):
+    running, most, lock = [], [], threading.Lock()
+
+    def fit(train, rank, iterations, reg):
+        with lock:
+            running.append(rank)
+            most.append(len(running))
+        time.sleep(0.05)
+        with lock:
+            running.pop()
+        return rank, reg, iterations
+
+    monkeypatch.setattr(fz, "fit_als", fit)
+    monkeypatch.setattr(fz, "validation_rmse", lambda model, rows: (float(model[0]), 1))
+    monkeypatch.setattr(fz, "RATINGS_PER_BLOCK", 1)
+    points, best = als.grid_search(spark.range(fz.MIN_BLOCKS + 1), spark.range(1))
+    assert max(most) == 1 and len(points) == 8
+    assert best == (8, 0.1, 10) and [p["chosen"] for p in points] == [True] + [False] * 7
