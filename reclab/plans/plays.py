@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reclab.operators.joins import dealt_by
 from reclab.operators.ranking import rank_in_ranges
 from reclab.operators.ratings import ITEM, TS, USER
 from reclab.sources import tables
@@ -25,7 +26,7 @@ def sessions(plays: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     order = Window.partitionBy(USER).orderBy(TS)
     starts = F.coalesce(F.col(TS) - F.lag(TS).over(order) > gap, F.lit(True)).cast("int")
     # The default frame of an ordered window includes all plays of the same time.
-    numbered = (plays.select(USER, ITEM, TS).distinct().withColumn("_starts", starts)
+    numbered = (dealt_by(plays.select(USER, ITEM, TS), USER).distinct().withColumn("_starts", starts)
                 .withColumn("session_no", F.sum("_starts").over(order).cast("int")))
     return numbered.groupBy(USER, "session_no").agg(
         F.min(TS).alias("start_ts"), F.max(TS).alias("end_ts"), F.count("*").alias("plays"),

@@ -4,9 +4,12 @@ import threading
 import time
 
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from reclab.operators import factorization as fz
+from reclab.operators import joins
 from reclab.plans import als
+from reclab.plans.plays import sessions
 
 
 def test_factors_sent_in_earlier_iterations_leave_the_disk(spark, monkeypatch):
@@ -37,3 +40,13 @@ def test_large_models_are_fitted_one_by_one(spark, monkeypatch):
     points, best = als.grid_search(spark.range(fz.MIN_BLOCKS + 1), spark.range(1))
     assert max(most) == 1 and len(points) == 8
     assert best == (8, 0.1, 10) and [p["chosen"] for p in points] == [True] + [False] * 7
+
+
+def test_partitions_of_groupings_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "GROUPED_ROWS", 50)
+    rows = spark.range(1000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("item_id"),
+                                    F.lit(3.0).alias("rating"), F.col("id").alias("ts"))
+    twice = rows.unionByName(rows)
+    for grouped in (sessions(twice),):
+        assert grouped.rdd.getNumPartitions() >= 2000 / 50
+        assert grouped.count() == 1000
