@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reclab.operators import factorization as fz
 from reclab.operators import joins
+from reclab.operators.ratings import current_ratings, distinct_pairs
 from reclab.plans import als
 from reclab.plans.plays import sessions
 
@@ -47,6 +48,6 @@ def test_partitions_of_groupings_grow_with_the_rows(spark, monkeypatch):
     rows = spark.range(1000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("item_id"),
                                     F.lit(3.0).alias("rating"), F.col("id").alias("ts"))
     twice = rows.unionByName(rows)
-    for grouped in (sessions(twice),):
+    for grouped in (distinct_pairs(twice), current_ratings(twice), sessions(twice)):
         assert grouped.rdd.getNumPartitions() >= 2000 / 50
         assert grouped.count() == 1000
