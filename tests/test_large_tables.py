@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reclab.operators import factorization as fz
 from reclab.operators import joins
+from reclab.operators import similarity as sm
 from reclab.operators.ratings import current_ratings, distinct_pairs
 from reclab.plans import als
 from reclab.plans.plays import sessions
@@ -51,3 +52,19 @@ def test_partitions_of_groupings_grow_with_the_rows(spark, monkeypatch):
     for grouped in (distinct_pairs(twice), current_ratings(twice), sessions(twice)):
         assert grouped.rdd.getNumPartitions() >= 2000 / 50
         assert grouped.count() == 1000
+
+
+def test_neighbour_lists_are_padded_in_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(item):
+        read.add(1)
+        return item
+
+    lists = spark.createDataFrame([(1, 2, 0.5), (2, 1, 0.5)], "item_id long, neighbor_id long, sim double")
+    lists = lists.withColumn("neighbor_id", F.udf(seen, "long")("neighbor_id"))
+    items = spark.createDataFrame([(1,), (2,), (3,)], "item_id long")
+    top = sm.pad_with_zero_scores(lists, items, 2).select("item_id", "rank", "neighbor_id", "sim")
+    assert sorted(map(tuple, top.collect())) == [
+        (1, 1, 2, 0.5), (1, 2, 3, 0.0), (2, 1, 1, 0.5), (2, 2, 3, 0.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)]
+    assert read.value == 2
