@@ -5,6 +5,7 @@ columns they need."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -37,3 +38,10 @@ def test_scans_are_pruned_and_filtered(spark, data_root):
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint>" in plan
     assert "PushedFilters: [IsNotNull(rating)" in plan
     assert "ts:bigint" not in plan
+
+
+@pytest.mark.parametrize("job", [similarity.item_cooccurrence, similarity.smoothed_jaccard], ids=lambda f: f.__name__)
+def test_ratings_are_dealt_to_their_users_once(spark, data_root, job):
+    plan = plan_text(job(spark, os.path.join(data_root, "sf0.001")))
+    keys = {re.sub(r"#\d+L?", "", found) for found in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
+    assert "_a" in keys and not keys & {"_u", "user_id, item_id"}

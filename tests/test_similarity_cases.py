@@ -4,6 +4,7 @@ against brute-force set arithmetic on random inputs. All inputs are made up for
 import itertools
 import math
 import random
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -148,6 +149,17 @@ def test_symmetrize_is_idempotent(spark):
         (4, 1, 0.2), (1, 4, 0.2)}
 
 
+@pytest.mark.parametrize("value", [None, "rating"])
+def test_pairs_of_ids_beyond_32_bits(spark, value):
+    baskets = {1: [1, 2, -(1 << 31)], 2: [1, 2, (1 << 31) - 1], 3: [1, 2, 1 << 31], 4: [2, -(1 << 40), 1 << 40]}
+    df = spark.createDataFrame([(u, i, 2.0) for u, items in baskets.items() for i in items],
+                               "user_id long, item_id long, rating double")
+    expected = Counter(pair for items in baskets.values() for pair in itertools.combinations(sorted(items), 2))
+    found = sm.pair_statistics(df, value).collect()
+    assert {(r.item_a, r.item_b): r.c for r in found} == expected
+    assert value is None or all(r.dot == 4.0 * r.c for r in found)
+
+
 @pytest.mark.parametrize("value", [None, "rating"])
 def test_pairs_of_heavy_users_equal_plain_pairs(spark, monkeypatch, value):
     monkeypatch.setattr(sm, "heavy_pairs", partial(heavy_pairs, block_items=30, block_users=4))
