@@ -40,7 +40,8 @@ def test_scans_are_pruned_and_filtered(spark, data_root):
     assert "ts:bigint" not in plan
 
 
-@pytest.mark.parametrize("job", [similarity.item_cooccurrence, similarity.smoothed_jaccard], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [similarity.item_cooccurrence, similarity.smoothed_jaccard,
+                                 similarity.item_cosine], ids=lambda f: f.__name__)
 def test_ratings_are_dealt_to_their_users_once(spark, data_root, job):
     plan = plan_text(job(spark, os.path.join(data_root, "sf0.001")))
     keys = {re.sub(r"#\d+L?", "", found) for found in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
