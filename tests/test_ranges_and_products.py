@@ -95,3 +95,18 @@ def test_terms_of_recommendations_stay_with_their_user(spark):
         assert not re.search(r"hashpartitioning\(user_id#\d+L?, _cand", found._jdf.queryExecution().toString())
         assert sorted(map(tuple, found.collect())) == [
             (1, 1, 30, 1.25, 10, 0.25), (2, 1, 10, 1.0, 20, 0.5), (2, 2, 40, 0.25, 20, 0.125)]
+
+
+def test_history_can_stand_for_the_seen_items_and_packed_lists_are_broadcast(spark):
+    history = spark.createDataFrame([(1, 10, 4.0), (1, 10, 1.0), (1, 20, None), (2, 20, 2.0)],
+                                    "user_id long, item_id long, rating double")
+    lists = spark.createDataFrame([(10, 20, 0.5), (10, 30, 0.25), (20, 10, 0.5), (20, 40, 0.125)],
+                                  "item_id long, neighbor_id long, sim double")
+    spark.conf.set("spark.reclab.broadcastMaxRows", "1")
+    try:
+        found = recommend_items(history, lists, None, 10, neighbors_bound=4)
+    finally:
+        spark.conf.unset("spark.reclab.broadcastMaxRows")
+    assert "ResolvedHint (strategy=broadcast)" in found._jdf.queryExecution().toString()
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 30, 1.25, 10, 0.25), (2, 1, 10, 1.0, 20, 0.5), (2, 2, 40, 0.25, 20, 0.125)]
