@@ -42,8 +42,9 @@ def sampled_cosine(current: DataFrame, threshold: float = 0.5, seed: int = 12345
     scale = F.least(F.lit(root_g), F.col("_n"))
     sampled = (current.join(norms, ITEM).where((F.col("_n") > 0) & (draw < keep))
                .select(USER, ITEM, (F.col(RATING) / scale).alias("_w")))
-    stats = pair_statistics(sampled, value="_w", heavy=user_slices(current), parts=pair_parts(sampled),
-                            items=n_items)
+    parts = pair_parts(sampled)
+    stats = pair_statistics(sampled.repartition(parts, USER), value="_w", heavy=user_slices(current),
+                            parts=parts, items=n_items)
     return mirror(stats.where(F.col("dot") != 0).select("item_a", "item_b",
                                                         F.col("dot").alias("sim")))
 
