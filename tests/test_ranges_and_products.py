@@ -60,6 +60,18 @@ def test_best_items_equal_all_pairs(spark, monkeypatch, part_items):
         assert found[u] == [(i, -s + 0.0) for s, i in left[:10]], u
 
 
+def test_users_are_spread_by_their_work(spark, monkeypatch):
+    """A thousand users are few bytes, but with a large catalogue more work than one task should do."""
+    monkeypatch.setattr(inner_products, "PRODUCTS_PER_PART", 1000)
+    vector = F.array(F.lit(1.0), F.col("id").cast("double")).alias("features")
+    users = spark.range(1000).select(F.col("id").alias("user_id"), vector)
+    items = spark.range(40).select(F.col("id").alias("item_id"), vector)
+    got = inner_products.best_items(users, items, users.select("user_id", F.lit(39).alias("item_id")), 1)
+    rows = got.withColumn("part", F.spark_partition_id()).collect()
+    assert len({r["part"] for r in rows}) > 30
+    assert len(rows) == 1000 and all(r["item_id"] == (38 if r["user_id"] else 0) for r in rows)
+
+
 def test_few_items_are_looked_at(spark):
     """Items of falling norm: the search ends soon after the ten best."""
     ids = np.arange(100_000)
