@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reclab.operators.joins import dealt_by
 from reclab.operators.ranking import totals_before
 from reclab.operators.ratings import ITEM, RATING, TS, USER
 from reclab.sources import tables
 
 
 def known_before(events: DataFrame, key: str, name: str) -> DataFrame:
-    """``(key, ts)`` with number, mean and latest time of the key's events at smaller times, as
+    """``events`` with number, mean and latest time of the key's events at smaller times, as
     ``<name>_ratings``, ``<name>_mean`` and ``<name>_last_ts``."""
-    moments = events.groupBy(key, TS).agg(F.count("*").alias("n"), F.sum(RATING).alias("total"))
-    return totals_before(moments, [key], TS, ["n", "total"]).select(
-        key, TS, F.col("before_n").alias(f"{name}_ratings"),
-        F.when(F.col("before_n") > 0, F.col("before_total") / F.col("before_n"))
+    return totals_before(events.withColumn("n", F.lit(1)), [key], TS, ["n", RATING],
+                         kept=events.columns).select(
+        *events.columns, F.col("before_n").alias(f"{name}_ratings"),
+        F.when(F.col("before_n") > 0, F.col(f"before_{RATING}") / F.col("before_n"))
         .alias(f"{name}_mean"), F.col(f"before_{TS}").alias(f"{name}_last_ts"))
 
 
@@ -26,19 +27,22 @@ def history_features(ratings: DataFrame, plays: DataFrame) -> DataFrame:
 
     An event is a non-null rating of an item by a user at a time; of several at one time the
     largest counts. Only strictly smaller times are earlier, so nothing that happens at or after an
-    event can leak into its row, and rows that arrive later never change it."""
+    event can leak into its row, and rows that arrive later never change it.
+
+    Ratings and plays are dealt out once by user and item, which gives the events and their plays.
+    Each further step carries the events along, so that nothing is joined."""
     key = [USER, ITEM, TS]
-    events = (ratings.where(F.col(RATING).isNotNull()).groupBy(*key)
-              .agg(F.max(RATING).alias(RATING)))
-    timeline = (plays.select(*key, F.lit(1).alias("played"))
-                .unionByName(events.select(*key, F.lit(0).alias("played")))
-                .groupBy(*key).agg(F.max("played").alias("played")))
-    played = totals_before(timeline, [USER, ITEM], TS, ["played"]).select(
-        *key, F.col("before_played").alias("plays"))
-    return (events.join(known_before(events, USER, "user"), [USER, TS])
-            .join(known_before(events, ITEM, "item"), [ITEM, TS]).join(played, key)
-            .select(*key, RATING, "user_ratings", "user_mean", "user_last_ts", "item_ratings",
-                    "item_mean", "plays"))
+    rows = (ratings.where(F.col(RATING).isNotNull()).select(*key, RATING, F.lit(0).alias("played"))
+            .unionByName(plays.select(*key, F.lit(None).cast("double").alias(RATING),
+                                      F.lit(1).alias("played"))))
+    moments = dealt_by(rows, USER, ITEM).groupBy(*key).agg(
+        F.max(RATING).alias(RATING), F.max("played").alias("played"))
+    earlier = Window.partitionBy(USER, ITEM).orderBy(TS).rangeBetween(Window.unboundedPreceding, -1)
+    events = moments.withColumn("plays", F.coalesce(F.sum("played").over(earlier), F.lit(0))).where(
+        F.col(RATING).isNotNull()).drop("played")
+    known = known_before(known_before(events, USER, "user"), ITEM, "item")
+    return known.dropna(subset=key).select(*key, RATING, "user_ratings", "user_mean", "user_last_ts",
+                                           "item_ratings", "item_mean", "plays")
 
 
 def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

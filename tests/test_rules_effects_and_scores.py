@@ -86,6 +86,16 @@ def test_totals_of_a_key_over_many_ranges(spark):
     assert totals_before(table.limit(0), ["k"], "t", ["n"]).collect() == []
 
 
+def test_rows_of_one_time_keep_their_columns_and_do_not_count_for_each_other(spark):
+    rows = [("a", 1, 2, "x"), ("a", 1, 3, "y"), ("a", 2, 5, "z"), ("b", 1, 7, "x")]
+    table = spark.createDataFrame(rows, "k string, t long, n long, name string")
+    for ranges in (1, 3):
+        got = totals_before(table, ["k"], "t", ["n"], ranges, kept=["name", "n"])
+        assert sorted(map(tuple, got.collect())) == [
+            ("a", 1, "x", 2, 0, None), ("a", 1, "y", 3, 0, None), ("a", 2, "z", 5, 5, 1),
+            ("b", 1, "x", 7, 0, None)]
+
+
 def test_streamed_samples_are_scored_once_with_the_saved_model(spark, scratch):
     # Made-up samples: label 1 where the first value is above 2.
     samples = spark.createDataFrame(
