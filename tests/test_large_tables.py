@@ -44,6 +44,11 @@ def test_large_models_are_fitted_one_by_one(spark, monkeypatch):
     assert best == (8, 0.1, 10) and [p["chosen"] for p in points] == [True] + [False] * 7
 
 
+def test_few_factor_blocks_until_they_are_full():
+    assert [fz.factor_blocks(n) for n in (0, 8_000_000, 10_000_000, 200_000_000, 2_000_000_000)] == [
+        8, 8, 10, 12, 100]
+
+
 def test_partitions_of_groupings_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "GROUPED_ROWS", 50)
     rows = spark.range(1000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("item_id"),
