@@ -87,6 +87,11 @@ def committed_batch_writer(root: str):
     return handle
 
 
+def committed_batches(spark: SparkSession, root: str) -> int:
+    """How many batches ``committed_batch_writer`` has written completely."""
+    return len(_complete_attempts(spark, root))
+
+
 def read_committed(spark: SparkSession, root: str, schema: StructType,
                    batches: Callable[[int], bool] | None = None) -> DataFrame:
     """The rows of all complete batches written by ``committed_batch_writer``, or of those whose

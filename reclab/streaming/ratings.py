@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from reclab.operators import ratings as rt
-from reclab.operators.similarity import HOT_USER_ROWS, in_slices, mirror, user_slices
+from reclab.operators.joins import distinct_count
+from reclab.operators.similarity import (HOT_USER_ROWS, in_slices, mirror, pair_parts,
+                                         pair_statistics, user_slices)
 from reclab.session import new_output_dir
 from reclab.sources import tables
 from reclab.sources.rating_lines import classify_lines
 from reclab.sources.tables import table_path
 from reclab.sources.text_files import write_table
 from reclab.streaming.common import (append_until_caught_up, committed_batch_writer,
-                                     read_committed, read_sink, read_stream,
+                                     committed_batches, read_committed, read_sink, read_stream,
                                      run_until_caught_up)
 
 LINE_SCHEMA = (StructType().add("file_name", StringType()).add("line_no", LongType())
@@ -64,9 +66,17 @@ def new_pairs(held: DataFrame, new: DataFrame, slice_rows: int = HOT_USER_ROWS)
     """Count the item pairs that ``new`` entries add to the baskets ``held``: ``(item_a, item_b,
     users)`` with the smaller item first.
 
-    Both tables hold distinct ``(user_id, item_id)`` rows and share none. Only new entries are
-    joined, with the whole baskets of their users, so users without one cost no pair work.
-    Baskets of more than ``slice_rows`` items are paired in slices."""
+    Both tables hold distinct ``(user_id, item_id)`` rows and share none. The baskets of users who
+    held nothing are paired as wholes, which shuffles lists instead of pairs. Of all others only new
+    entries are joined, with the whole baskets of their users, so users without one cost no pair
+    work. Baskets of more than ``slice_rows`` items are paired apart or in slices."""
+    known = held.select(rt.USER).distinct()
+    fresh = new.join(known, rt.USER, "left_anti")
+    counts = pair_statistics(fresh, heavy=user_slices(fresh, rt.USER, slice_rows), parts=pair_parts(fresh),
+                             items=distinct_count(fresh, rt.ITEM)).withColumnRenamed("c", "users")
+    if held.isEmpty():
+        return counts
+    new = new.join(known, rt.USER, "left_semi")
     a = new.select(rt.USER, F.col(rt.ITEM).alias("_new"))
     b = (held.join(new.select(rt.USER).distinct(), rt.USER, "left_semi")
          .select(rt.USER, F.col(rt.ITEM).alias("_other"), F.lit(True).alias("_held"))
@@ -78,9 +88,9 @@ def new_pairs(held: DataFrame, new: DataFrame, slice_rows: int = HOT_USER_ROWS)
         keys.append("_slice")
     # Two new entries of one user meet twice and count once.
     pairs = a.join(b, keys).where("_held OR _new < _other")
-    return (pairs.groupBy(F.least("_new", "_other").alias("item_a"),
-                          F.greatest("_new", "_other").alias("item_b"))
-            .agg(F.count(F.lit(1)).alias("users")))
+    added = pairs.select(F.least("_new", "_other").alias("item_a"),
+                         F.greatest("_new", "_other").alias("item_b"), F.lit(1).alias("users"))
+    return added.unionByName(counts).groupBy("item_a", "item_b").agg(F.sum("users").alias("users"))
 
 
 def count_cooccurrence(spark: SparkSession, source: str, out_dir: str,
@@ -101,13 +111,16 @@ def count_cooccurrence(spark: SparkSession, source: str, out_dir: str,
         held = read_committed(session, baskets, BASKET_SCHEMA, lambda b: b < batch_id)
         keep_entries(rt.distinct_pairs(batch).join(held, [rt.USER, rt.ITEM], "left_anti"), batch_id)
         new = read_committed(session, baskets, BASKET_SCHEMA, lambda b: b == batch_id)
-        keep_counts(new_pairs(held, new), batch_id)
+        # Files of sorted pairs are smaller.
+        keep_counts(new_pairs(held, new).sortWithinPartitions("item_a", "item_b"), batch_id)
 
     stream = read_stream(spark, source, RATING_SCHEMA, files_per_batch)
     run_until_caught_up(stream.select(rt.USER, rt.ITEM).writeStream.foreachBatch(handle),
                         f"{out_dir}/checkpoint", spark)
-    counts = (read_committed(spark, increments, COUNT_SCHEMA)
-              .groupBy("item_a", "item_b").agg(F.sum("users").alias("users")))
+    counts = read_committed(spark, increments, COUNT_SCHEMA)
+    # One batch holds each pair once.
+    if committed_batches(spark, increments) > 1:
+        counts = counts.groupBy("item_a", "item_b").agg(F.sum("users").alias("users"))
     return mirror(counts)
 
 

@@ -59,6 +59,16 @@ def test_cooccurrence_stream_equals_batch(spark, scratch):
     assert sorted(result.collect()) == sorted(expected.collect())
 
 
+def test_counts_of_a_single_batch_are_not_added_up_again(spark, scratch):
+    schema = "user_id long, item_id long, rating double, ts long"
+    landing = os.path.join(scratch, "landing")
+    land(spark, spark.createDataFrame([(1, 10, 1.0, 1), (1, 20, 2.0, 2), (2, 10, 3.0, 3)], schema),
+         landing, "part0")
+    counts = count_cooccurrence(spark, landing, os.path.join(scratch, "out"))
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == [(10, 20, 1), (20, 10, 1)]
+
+
 def test_pairs_of_new_entries_complete_the_counts(spark):
     held = {(u, i) for u in range(6) for i in range(12) if (u * 7 + i * 5) % 3}
     new = {(u, i) for u in range(8) for i in range(12)} - held - {(5, i) for i in range(12)}
